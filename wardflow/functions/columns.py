@@ -82,20 +82,3 @@ def money_label(c: ColumnOrName) -> Column:
     """'$' and the amount in whole units with thousands separators (halves to even)."""
     return F.concat(F.lit("$"), F.format_number(col(c), 0))
 
-
-def null_safe_rows_key(columns: list[str]) -> Column:
-    """A struct of all columns; Spark groups and compares structs with NULLs equal."""
-    return F.struct(*[F.col(c) for c in columns])
-
-
-def sort_key_nulls_last(columns: list[str]) -> Column:
-    """Struct that orders ascending by each column with NULLs last.
-
-    Each value is preceded by its NULL flag, so ``min`` of the struct picks the
-    row that sorts first; strings compare by code point (UTF-8 byte order).
-    """
-    parts: list[Column] = []
-    for c in columns:
-        parts.append(F.col(c).isNull().alias(f"{c}__null"))
-        parts.append(F.col(c).alias(c))
-    return F.struct(*parts)

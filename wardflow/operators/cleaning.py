@@ -8,29 +8,28 @@ threshold and as a (skew-splittable) sort-merge join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import sort_key_nulls_last, staged_age, to_cents
+from ..functions.columns import staged_age, to_cents
 from ..schema import MONEY_COLUMNS, PATIENTS
 
 
 def first_row_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
-    """One row per non-NULL key: the row that sorts first by ``order_by``.
+    """One row per non-NULL key: the row that sorts first by ``order_by`` (NULLs last).
 
-    Written as ``min`` of a struct per key, so it is a hash aggregate with a
-    map-side partial step: a key repeated on millions of rows is reduced
-    inside each input partition before anything is shuffled.
+    Written as ``row_number() == 1`` over the key, which Spark plans with a
+    partial window group limit before the shuffle: each input partition
+    keeps only its best row per key, so a key repeated on millions of rows
+    ships one row per partition, like a map-side partial aggregate.
+    Strings compare by code point (UTF-8 byte order).
     """
-    payload = [c for c in df.columns if c != key and c not in order_by]
-    best = F.min(F.struct(sort_key_nulls_last(order_by).alias("k"),
-                          *[F.col(c) for c in order_by + payload])).alias("best")
+    w = Window.partitionBy(key).orderBy(*[F.asc_nulls_last(c) for c in order_by])
     return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(best)
-        .select(key, *[F.col(f"best.{c}").alias(c) for c in order_by + payload])
-        .select(*df.columns)
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
 
 

@@ -5,7 +5,8 @@ appointments before the scoring date. Features come from the booking (visit
 type, weekday, month), the patient (age band, gender, insurance) and the
 doctor (department, years of experience). The feature table is checkpointed
 once, so the several passes of fitting read it instead of recomputing the
-joins, and a lost executor does not replay them either.
+joins, and a lost executor does not replay them either. It is spread over
+one partition per two cores so the fitting passes run on every core.
 """
 
 from __future__ import annotations
@@ -56,12 +57,14 @@ def no_show_scores(clean_appointments: DataFrame, clean_patients: DataFrame, doc
     is_future = (F.col("status") == "Scheduled") & (F.col("appointment_date") >= start)
     split = (F.when(is_labelled & ((F.col("appointment_id") % holdout_modulus) == 0), "holdout")
              .when(is_labelled, "train").when(is_future, "future"))
-    checkpoint_root(clean_appointments.sparkSession)
+    spark = clean_appointments.sparkSession
+    checkpoint_root(spark)
     rows = (
         booking_features(clean_appointments, clean_patients, doctors)
         .withColumn("split", split).where(F.col("split").isNotNull())
         .withColumn("label", F.when(F.col("status") == "No-show", 1.0).otherwise(0.0))
         .select("appointment_id", "split", "label", *CATEGORICAL, *NUMERIC)
+        .repartition(spark.sparkContext.defaultParallelism * 2, "appointment_id")
         .checkpoint(eager=True)
     )
     train_rows = rows.where(F.col("split") == "train")
@@ -72,7 +75,7 @@ def no_show_scores(clean_appointments: DataFrame, clean_patients: DataFrame, doc
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"),
               VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC,
                               outputCol="features", handleInvalid="keep"),
-              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)]
+              LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001)]
     model = Pipeline(stages=stages).fit(train_rows)
 
     scored = model.transform(rows.where(F.col("split") != "train"))

@@ -10,6 +10,7 @@ counts back from what was written.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 import traceback
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -77,10 +78,9 @@ def append_log(wh: Warehouse, name: str, rows: list[tuple]) -> DataFrame:
 def ingest(wh: Warehouse, sources: SourceTables, now: datetime | None = None) -> DataFrame:
     """Land the five extracts unchanged in ``raw`` and log one ingestion row per file."""
     ensure_log(wh, INGESTION_METADATA.name, _optional_table(sources, INGESTION_METADATA.name))
-    entries = []
-    for spec in SOURCES:
-        rows = wh.write(sources.table(spec.name), "raw", spec.name)
-        entries.append((spec.file_name, now or utc_now(), rows, "SUCCESS"))
+    rows = wh.write_all([(sources.table(s.name), "raw", s.name) for s in SOURCES])
+    loaded_at = now or utc_now()
+    entries = [(s.file_name, loaded_at, rows[s.name], "SUCCESS") for s in SOURCES]
     return append_log(wh, INGESTION_METADATA.name, entries).orderBy("id")
 
 
@@ -90,12 +90,13 @@ def validate(wh: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
     Validation only reports: the raw tables are not changed and later stages
     run whatever is found.
     """
-    for spec in SOURCES:
-        wh.write(quality.rejected_rows(raw[spec.name], spec), "quarantine", f"{spec.name}_rejected")
+    jobs = [(quality.rejected_rows(raw[s.name], s), "quarantine", f"{s.name}_rejected")
+            for s in SOURCES]
     for spec in SOURCES:
         for ref in spec.foreign_keys:
             found = quality.orphans(raw[spec.name], spec, ref.column, raw[ref.parent], ref.parent_key)
-            wh.write(found, "quarantine", f"{spec.name}_orphan_{ref.column}")
+            jobs.append((found, "quarantine", f"{spec.name}_orphan_{ref.column}"))
+    wh.write_all(jobs)
     return wh.row_counts([("quarantine", n, n) for n in QUARANTINE_SETS], ["dataset", "rows"])
 
 
@@ -106,18 +107,22 @@ def transform(wh: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
     tests; the fact and the daily aggregates are built from the written
     cleaned tables, so each cleaned table is computed once.
     """
-    wh.write(cleaning.clean_patients(raw["patients"]), "processed", "patients")
-    wh.write(raw["doctors"], "processed", "doctors")
+    wh.write_all([(cleaning.clean_patients(raw["patients"]), "processed", "patients"),
+                  (raw["doctors"], "processed", "doctors")])
     patients = wh.read("processed", "patients")
-    wh.write(cleaning.clean_appointments(raw["appointments"], patients), "processed", "appointments")
-    wh.write(cleaning.clean_admissions(raw["admissions"], patients), "processed", "admissions")
-    wh.write(cleaning.clean_billing(raw["billing"], patients), "processed", "billing")
+    wh.write_all([
+        (cleaning.clean_appointments(raw["appointments"], patients), "processed", "appointments"),
+        (cleaning.clean_admissions(raw["admissions"], patients), "processed", "admissions"),
+        (cleaning.clean_billing(raw["billing"], patients), "processed", "billing"),
+    ])
     admissions = wh.read("processed", "admissions")
     appointments = wh.read("processed", "appointments")
-    wh.write(marts.fact_admissions_billing(admissions, wh.read("processed", "billing")),
-             "processed", "admissions_billing")
-    wh.write(marts.daily_admissions(admissions), "processed", "daily_admissions")
-    wh.write(marts.daily_appointments(appointments), "processed", "daily_appointments")
+    wh.write_all([
+        (marts.fact_admissions_billing(admissions, wh.read("processed", "billing")),
+         "processed", "admissions_billing"),
+        (marts.daily_admissions(admissions), "processed", "daily_admissions"),
+        (marts.daily_appointments(appointments), "processed", "daily_appointments"),
+    ])
     return wh.row_counts([("processed", n, n) for n in PROCESSED_SETS], ["dataset", "rows"])
 
 
@@ -130,10 +135,10 @@ def load(wh: Warehouse, now: datetime | None = None,
     """
     ensure_log(wh, PIPELINE_AUDIT.name, audit_seed)
     try:
-        for table, source in STAGING_TABLES:
-            wh.write(wh.read("processed", source), "staging", table)
-        for table, source in ANALYTICS_TABLES:
-            wh.write(wh.read("processed", source), "analytics", table)
+        wh.write_all([(wh.read("processed", source), "staging", table)
+                      for table, source in STAGING_TABLES]
+                     + [(wh.read("processed", source), "analytics", table)
+                        for table, source in ANALYTICS_TABLES])
     except Exception as exc:
         message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         append_log(wh, PIPELINE_AUDIT.name, [(now or utc_now(), "FAILED", message)])
@@ -197,14 +202,19 @@ def export_csv(wh: Warehouse) -> DataFrame:
     stay apart; fields with delimiters, quotes or line breaks are quoted and
     leading or trailing spaces are kept.
     """
-    frames = []
-    for view in REPORTING_VIEWS:
-        path = wh.path("exports", view)
+    def write(view: str) -> None:
         (wh.spark.table(f"reporting.{view}").write.mode("overwrite")
          .option("header", True).option("nullValue", "").option("emptyValue", '""')
          .option("quoteAll", False).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(path))
+         .csv(wh.path("exports", view)))
+
+    with ThreadPoolExecutor(max_workers=len(REPORTING_VIEWS)) as pool:
+        for done in [pool.submit(write, v) for v in REPORTING_VIEWS]:
+            done.result()
+    frames = []
+    for view in REPORTING_VIEWS:
+        path = wh.path("exports", view)
         back = (wh.spark.read.option("header", True).option("multiLine", True).option("escape", '"')
                 .csv(path))
         frames.append(back.agg(F.count(F.lit(1)).alias("rows")).select(

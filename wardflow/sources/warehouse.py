@@ -17,6 +17,7 @@ cached file listings after each replace.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from pyspark.sql import types as T
 
 from ..config import warehouse_root
 
+# Upper bound on table writes submitted at once by ``write_all``.
+MAX_CONCURRENT_WRITES = 8
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -85,6 +89,30 @@ class Warehouse:
             self.register(namespace, name)
         return int(rows)
 
+    def write_all(self, jobs: list[tuple[DataFrame, str, str]], mode: str = "overwrite") -> dict[str, int]:
+        """Write independent tables concurrently; returns rows written per name.
+
+        Each write is its own Spark job submitted from its own thread, so
+        small tables do not wait for each other and large ones share the
+        cluster. Catalog registration follows, one table at a time. If any
+        write fails, the first error is raised after the others finish.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), MAX_CONCURRENT_WRITES))) as pool:
+            futures = [(ns, name, pool.submit(self.write, df, ns, name, mode, False))
+                       for df, ns, name in jobs]
+        rows = {}
+        errors = []
+        for ns, name, fut in futures:
+            if fut.exception() is not None:
+                errors.append(fut.exception())
+            else:
+                rows[name] = fut.result()
+        if errors:
+            raise errors[0]
+        for _, ns, name in jobs:
+            self.register(ns, name)
+        return rows
+
     def row_counts(self, entries: list[tuple[str, str, str]], columns: list[str]) -> DataFrame:
         """A lazy report of (label..., rows) read back from written tables.
 
