@@ -78,7 +78,7 @@ def append_log(wh: Warehouse, name: str, rows: list[tuple]) -> DataFrame:
 def ingest(wh: Warehouse, sources: SourceTables, now: datetime | None = None) -> DataFrame:
     """Land the five extracts unchanged in ``raw`` and log one ingestion row per file."""
     ensure_log(wh, INGESTION_METADATA.name, _optional_table(sources, INGESTION_METADATA.name))
-    rows = wh.write_all([(sources.table(s.name), "raw", s.name) for s in SOURCES])
+    rows = wh.write_all([(lambda n=s.name: sources.table(n), "raw", s.name) for s in SOURCES])
     loaded_at = now or utc_now()
     entries = [(s.file_name, loaded_at, rows[s.name], "SUCCESS") for s in SOURCES]
     return append_log(wh, INGESTION_METADATA.name, entries).orderBy("id")
@@ -135,9 +135,9 @@ def load(wh: Warehouse, now: datetime | None = None,
     """
     ensure_log(wh, PIPELINE_AUDIT.name, audit_seed)
     try:
-        wh.write_all([(wh.read("processed", source), "staging", table)
+        wh.write_all([(lambda s=source: wh.read("processed", s), "staging", table)
                       for table, source in STAGING_TABLES]
-                     + [(wh.read("processed", source), "analytics", table)
+                     + [(lambda s=source: wh.read("processed", s), "analytics", table)
                         for table, source in ANALYTICS_TABLES])
     except Exception as exc:
         message = "".join(traceback.format_exception_only(type(exc), exc)).strip()

@@ -17,6 +17,7 @@ cached file listings after each replace.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -89,29 +90,26 @@ class Warehouse:
             self.register(namespace, name)
         return int(rows)
 
-    def write_all(self, jobs: list[tuple[DataFrame, str, str]], mode: str = "overwrite") -> dict[str, int]:
+    def write_all(self, jobs: list[tuple[DataFrame | Callable[[], DataFrame], str, str]],
+                  mode: str = "overwrite") -> dict[str, int]:
         """Write independent tables concurrently; returns rows written per name.
 
-        Each write is its own Spark job submitted from its own thread, so
-        small tables do not wait for each other and large ones share the
-        cluster. Catalog registration follows, one table at a time. If any
-        write fails, the first error is raised after the others finish.
+        Each entry is (DataFrame or a function building it, namespace, name).
+        Every write, including building its input and registering the table,
+        runs in its own thread and Spark job, so small tables do not wait for
+        each other and large ones share the cluster. If any write fails, the
+        first error is raised after the others finish.
         """
+        def run(job) -> int:
+            df, ns, name = job
+            return self.write(df() if callable(df) else df, ns, name, mode)
+
         with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), MAX_CONCURRENT_WRITES))) as pool:
-            futures = [(ns, name, pool.submit(self.write, df, ns, name, mode, False))
-                       for df, ns, name in jobs]
-        rows = {}
-        errors = []
-        for ns, name, fut in futures:
-            if fut.exception() is not None:
-                errors.append(fut.exception())
-            else:
-                rows[name] = fut.result()
+            futures = [(name, pool.submit(run, job)) for job in jobs for name in [job[2]]]
+        errors = [f.exception() for _, f in futures if f.exception() is not None]
         if errors:
             raise errors[0]
-        for _, ns, name in jobs:
-            self.register(ns, name)
-        return rows
+        return {name: f.result() for name, f in futures}
 
     def row_counts(self, entries: list[tuple[str, str, str]], columns: list[str]) -> DataFrame:
         """A lazy report of (label..., rows) read back from written tables.
