@@ -43,8 +43,8 @@ def bill_patient_mismatch(clean_billing: DataFrame, clean_admissions: DataFrame)
     A semi join keeps bills whose admission exists; an anti join on
     (admission_id, patient_id) then drops bills matching any admission row.
     """
-    admitted = clean_admissions.select("admission_id").where(F.col("admission_id").isNotNull())
-    pairs = clean_admissions.select("admission_id", "patient_id")
+    admitted = clean_admissions.select("admission_id").where(F.col("admission_id").isNotNull()).distinct()
+    pairs = clean_admissions.select("admission_id", "patient_id").distinct()
     return (
         clean_billing.select("bill_id", "admission_id", "patient_id", "total_bill")
         .join(admitted, "admission_id", "left_semi")
@@ -70,42 +70,52 @@ def _month_index(c: F.Column) -> F.Column:
     return (F.year(c) * 12 + F.month(c) - 1).cast(T.IntegerType())
 
 
+# Stays up to this many days are bucketed by day in the overlap join; longer
+# and open stays by month.
+SHORT_STAY_DAYS = 31
+
+
 def overlapping_stays(clean_admissions: DataFrame) -> DataFrame:
     """Pairs of one patient's stays that overlap in time.
 
-    For an overlapping pair, the later-starting stay ``b`` starts inside the
-    earlier stay ``a``. Each stay ``a`` is listed once per month it covers
-    (open stays up to the latest admission date in the data) and each ``b``
-    once, at its start month; an equi-join on (patient, month) then yields
-    only pairs that can overlap, with no per-patient cross product.
+    In an overlapping pair the later-starting stay ``b`` starts inside the
+    earlier stay ``a``, so each ``b`` is keyed by its start and each ``a`` is
+    listed once per bucket it covers; an equi-join on (patient, bucket) then
+    meets only stays that can overlap, with no per-patient cross product.
+    Short stays are listed per day they cover, so their candidates are
+    exactly the stays starting inside them; long and open stays (open ones
+    up to the latest admission date in the data) are listed per month.
     """
     stays = clean_admissions.where(
         F.col("admission_date").isNotNull()
         & (F.col("discharge_date").isNull() | (F.col("discharge_date") >= F.col("admission_date")))
     ).select("admission_id", "patient_id", "admission_date", "discharge_date").distinct()
     last_start = stays.select(F.max("admission_date")).scalar()
-    a = stays.select(
-        F.col("patient_id"), F.col("admission_id").alias("a_id"),
-        F.col("admission_date").alias("a_start"), F.col("discharge_date").alias("a_end"),
-        F.explode(F.sequence(
+    short = F.col("discharge_date").isNotNull() & (
+        F.datediff("discharge_date", "admission_date") <= SHORT_STAY_DAYS)
+    a_cols = [F.col("patient_id"), F.col("admission_id").alias("a_id"),
+              F.col("admission_date").alias("a_start"), F.col("discharge_date").alias("a_end")]
+    b_cols = [F.col("patient_id"), F.col("admission_id").alias("b_id"),
+              F.col("admission_date").alias("b_start"), F.col("discharge_date").alias("b_end")]
+    a_days = stays.where(short & (F.col("discharge_date") > F.col("admission_date"))).select(
+        *a_cols, F.explode(F.sequence(F.col("admission_date"),
+                                      F.date_sub(F.col("discharge_date"), 1))).alias("bucket"))
+    a_months = stays.where(~short).select(
+        *a_cols, F.explode(F.sequence(
             _month_index(F.col("admission_date")),
-            _month_index(F.coalesce(F.col("discharge_date"), last_start)),
-        )).alias("bucket"),
-    )
-    b = stays.select(
-        F.col("patient_id"), F.col("admission_id").alias("b_id"),
-        F.col("admission_date").alias("b_start"), F.col("discharge_date").alias("b_end"),
-        _month_index(F.col("admission_date")).alias("bucket"),
-    )
+            _month_index(F.coalesce(F.col("discharge_date"), last_start)))).alias("bucket"))
+    b_days = stays.select(*b_cols, F.col("admission_date").alias("bucket"))
+    b_months = stays.select(*b_cols, _month_index(F.col("admission_date")).alias("bucket"))
     a_first = (F.col("a_start") < F.col("b_start")) | (
         (F.col("a_start") == F.col("b_start")) & (F.col("a_id") < F.col("b_id")))
     overlap = (
         (F.col("a_end").isNull() | (F.col("b_start") < F.col("a_end")))
         & (F.col("b_end").isNull() | (F.col("a_start") < F.col("b_end")))
     )
+    pairs = a_days.join(b_days, ["patient_id", "bucket"]).drop("bucket").unionByName(
+        a_months.join(b_months, ["patient_id", "bucket"]).drop("bucket"))
     return (
-        a.join(b, ["patient_id", "bucket"])
-        .where((F.col("a_id") != F.col("b_id")) & a_first & overlap)
+        pairs.where((F.col("a_id") != F.col("b_id")) & a_first & overlap)
         .select("patient_id",
                 F.least("a_id", "b_id").alias("first_admission_id"),
                 F.greatest("a_id", "b_id").alias("second_admission_id"),

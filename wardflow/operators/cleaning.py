@@ -40,8 +40,12 @@ def clean_patients(patients: DataFrame) -> DataFrame:
 
 
 def known_patient_ids(patients: DataFrame) -> DataFrame:
-    """The patient ids present in the patients table (NULL ids never match)."""
-    return patients.select("patient_id").where(F.col("patient_id").isNotNull())
+    """The distinct patient ids of the patients table (NULL ids never match).
+
+    Deduplicated by a partially aggregated ``distinct``, so an id repeated on
+    many patient rows cannot make one side of the membership join skewed.
+    """
+    return patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
 
 
 def keep_known_patients(child: DataFrame, patients: DataFrame) -> DataFrame:

@@ -8,20 +8,33 @@ from pyspark.sql import functions as F
 from ..functions.columns import age_group, month_start
 
 
+FACT_COLUMNS = ["admission_id", "patient_id", "department", "admission_date", "discharge_date",
+                "length_of_stay_days", "bill_id", "service_charges", "insurance_amount", "total_bill"]
+
+
 def fact_admissions_billing(admissions: DataFrame, billing: DataFrame) -> DataFrame:
     """Each staged admission row with every staged bill of that admission.
 
-    A left join on admission_id: admissions without bills keep one row with
-    NULL bill columns; bills whose admission_id is NULL or unknown drop out.
-    The bill's own patient_id is not carried. Catalyst adds the NOT NULL
-    filter on the bill side, so outpatient bills never enter the shuffle.
+    The result of a left join on admission_id: admissions without bills keep
+    one row with NULL bill columns; bills whose admission_id is NULL or
+    unknown drop out; the bill's own patient_id is not carried.
+
+    It is planned as an inner join plus the admissions that have no bill
+    (an anti join against the distinct billed admission ids). Adaptive
+    execution can split a skewed key on either side of an inner join, but
+    only on the preserved side of an outer join, so an admission carrying a
+    large share of all bills stays splittable. Both joins shuffle the
+    admissions by the same key, which Spark reuses.
     """
-    bills = billing.select("admission_id", "bill_id", "service_charges",
-                           "insurance_amount", "total_bill")
-    return admissions.join(bills, "admission_id", "left").select(
-        "admission_id", "patient_id", "department", "admission_date", "discharge_date",
-        "length_of_stay_days", "bill_id", "service_charges", "insurance_amount", "total_bill",
-    )
+    bills = billing.where(F.col("admission_id").isNotNull()).select(
+        "admission_id", "bill_id", "service_charges", "insurance_amount", "total_bill")
+    billed = admissions.join(bills, "admission_id", "inner")
+    billed_ids = bills.select("admission_id").distinct()
+    unbilled = admissions.join(billed_ids, "admission_id", "left_anti").select(
+        *admissions.columns,
+        *[F.lit(None).cast(bills.schema[c].dataType).alias(c)
+          for c in ("bill_id", "service_charges", "insurance_amount", "total_bill")])
+    return billed.select(*FACT_COLUMNS).unionByName(unbilled.select(*FACT_COLUMNS))
 
 
 def daily_admissions(admissions: DataFrame) -> DataFrame:

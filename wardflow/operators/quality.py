@@ -84,7 +84,8 @@ def rejected_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
 def orphans(child: DataFrame, child_spec: TableSpec, fk: str, parent: DataFrame,
             parent_key: str) -> DataFrame:
     """Child rows whose non-NULL foreign key matches no parent row (all child columns)."""
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    keys = (parent.select(F.col(parent_key).alias("_parent_key"))
+            .where(F.col("_parent_key").isNotNull()).distinct())
     return child.where(F.col(fk).isNotNull()).join(
         keys, F.col(fk) == F.col("_parent_key"), "left_anti")
 
