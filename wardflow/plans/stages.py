@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ..operators import cleaning, marts, quality
 from ..schema import INGESTION_METADATA, PIPELINE_AUDIT, SOURCES, SPECS
-from ..sources.tables import SourceTables, conform
+from ..sources.tables import SourceTables, conform, write_csv_table
 from ..sources.warehouse import Warehouse
 
 QUARANTINE_SETS = [f"{s.name}_rejected" for s in SOURCES] + [
@@ -198,16 +198,10 @@ def publish(wh: Warehouse) -> DataFrame:
 def export_csv(wh: Warehouse) -> DataFrame:
     """Write each reporting view as a CSV folder with a header and report the lines read back.
 
-    NULL is an empty field and an empty string is written quoted, so the two
-    stay apart; fields with delimiters, quotes or line breaks are quoted and
-    leading or trailing spaces are kept.
+    The views are written concurrently, in the format of ``write_csv_table``.
     """
     def write(view: str) -> None:
-        (wh.spark.table(f"reporting.{view}").write.mode("overwrite")
-         .option("header", True).option("nullValue", "").option("emptyValue", '""')
-         .option("quoteAll", False).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(wh.path("exports", view)))
+        write_csv_table(wh.spark.table(f"reporting.{view}"), wh.path("exports", view))
 
     with ThreadPoolExecutor(max_workers=len(REPORTING_VIEWS)) as pool:
         for done in [pool.submit(write, v) for v in REPORTING_VIEWS]:

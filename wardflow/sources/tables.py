@@ -68,6 +68,19 @@ def read_csv_table(spark: SparkSession, path: str, spec: TableSpec | None = None
     return raw.select(*cols)
 
 
+def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table as a CSV folder with a header line, readable back unchanged.
+
+    NULL is an empty field and an empty string is written quoted, so the two
+    stay apart; fields with delimiters, quotes or line breaks are quoted;
+    leading and trailing spaces are kept; dates are written as YYYY-MM-DD.
+    """
+    (df.write.mode(mode).option("header", True).option("nullValue", "").option("emptyValue", '""')
+     .option("quoteAll", False).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
 class SourceTables:
     """The raw tables of one data folder, read lazily with their declared types."""
 
