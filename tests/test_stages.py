@@ -160,3 +160,13 @@ def test_streams_equal_batch_and_survive_restarts(spark, wh, sf001):
     assert spark_rows(daily) == spark_rows(staging.daily_appointments(spark, sf001))
     assert spark_rows(totals) == spark_rows(reporting.billing_by_department(spark, sf001))
     assert spark_rows(jobs.stream_daily_appointments(spark, arriving, wh)) == spark_rows(daily)
+
+
+def test_create_warehouse_is_idempotent_and_typed(spark, wh):
+    stages.create_warehouse(wh)
+    stages.create_warehouse(wh)
+    assert spark.table("staging.billing").schema["total_bill"].dataType.simpleString() == "decimal(10,2)"
+    assert spark.table("analytics.fact_admissions_billing").count() == 0
+    assert spark.table("raw.pipeline_audit").columns == ["id", "run_time", "status", "message"]
+    assert {t.name for t in spark.catalog.listTables("analytics")} >= {
+        t for t, _ in stages.ANALYTICS_TABLES}

@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,16 +70,25 @@ def no_show_scores(clean_appointments: DataFrame, clean_patients: DataFrame, doc
     )
     train_rows = rows.where(F.col("split") == "train")
 
-    stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            handleInvalid="keep"),
-              OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"),
-              VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC,
-                              outputCol="features", handleInvalid="keep"),
-              LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001)]
-    model = Pipeline(stages=stages).fit(train_rows)
+    features = Pipeline(stages=[
+        StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
+                      outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC,
+                        outputCol="features", handleInvalid="keep"),
+    ]).fit(train_rows)
+    # The optimiser passes over the training vectors many times; keep them
+    # (spilling to disk if needed) for the length of the fit only.
+    vectors = features.transform(train_rows).select("label", "features").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
+                                   regParam=0.001).fit(vectors)
+    finally:
+        vectors.unpersist()
 
-    scored = model.transform(rows.where(F.col("split") != "train"))
+    scored = model.transform(features.transform(rows.where(F.col("split") != "train")))
     prob = vector_to_array("probability")[1]
     return (
         scored.groupBy("appointment_id", "split").agg(F.avg(prob).alias("no_show_probability"))

@@ -218,18 +218,35 @@ def unreconciled_bills(clean_billing: DataFrame) -> DataFrame:
     ).where(F.col("difference").isNull() | (F.col("difference") != 0))
 
 
+def repeated_key_rows(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose key occurs more than once (a uniqueness check for any table)."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return df.join(counts.select(key), key, "left_semi")
+
+
+def missing_parent_rows(child: DataFrame, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Child rows whose key is NULL or matches no parent (a referential check).
+
+    Unlike ``orphans``, a NULL key fails here: after cleaning every row must
+    point at a parent.
+    """
+    keys = (parent.select(F.col(parent_key).alias("_parent_key"))
+            .where(F.col("_parent_key").isNotNull()).distinct())
+    return child.join(keys, F.col(fk) == F.col("_parent_key"), "left_anti")
+
+
 def post_load_checks(clean_patients: DataFrame, clean_appointments: DataFrame,
                      clean_billing: DataFrame) -> DataFrame:
     """Invariants of a load: unique patient ids, known patients, reconciled bills."""
-    repeated = (clean_patients.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failing_rows")))
-    known = clean_patients.select("patient_id").where(F.col("patient_id").isNotNull())
-    unknown = clean_appointments.join(known, "patient_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("failing_rows"))
-    unreconciled = unreconciled_bills(clean_billing).agg(F.count(F.lit(1)).alias("failing_rows"))
+    failing = {
+        "patients_unique_id": repeated_key_rows(clean_patients, "patient_id"),
+        "appointments_known_patient": missing_parent_rows(
+            clean_appointments, "patient_id", clean_patients, "patient_id"),
+        "billing_reconciles": unreconciled_bills(clean_billing),
+    }
     frames = [
-        df.select(F.lit(name).alias("check_name"), F.col("failing_rows").cast("bigint").alias("failing_rows"))
-        for name, df in (("patients_unique_id", repeated), ("appointments_known_patient", unknown),
-                         ("billing_reconciles", unreconciled))
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows"))
+        .select(F.lit(name).alias("check_name"), "failing_rows")
+        for name, df in failing.items()
     ]
     return _union(frames).withColumn("passed", F.col("failing_rows") == 0)
