@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import quality
+
 STAY_COLUMNS = ["admission_id", "patient_id", "department", "admission_date", "discharge_date"]
 
 
@@ -57,11 +59,14 @@ def conflicting_versions(df: DataFrame, key: str) -> DataFrame:
     """Distinct rows of keys sent with two or more different contents.
 
     ``copies`` counts identical raw rows; ``versions`` counts the distinct
-    rows of the key. Both come from aggregates, so exact repeats collapse in
-    the map-side partial aggregation.
+    rows of the key. Keys are counted first and only rows of keys sent more
+    than once are compared whole; exact repeats then collapse in the
+    map-side partial aggregation.
     """
     cols = df.columns
-    versions = df.where(F.col(key).isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = df.where(F.col(key).isNotNull())
+    candidates = quality.rows_with_keys(keyed, quality.repeated_keys(keyed, key), key)
+    versions = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_key = versions.groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") >= 2)
     return versions.join(per_key, key).select(*cols, "versions", F.col("copies").cast("bigint").alias("copies"))
 

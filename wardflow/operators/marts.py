@@ -24,17 +24,20 @@ def fact_admissions_billing(admissions: DataFrame, billing: DataFrame) -> DataFr
     execution can split a skewed key on either side of an inner join, but
     only on the preserved side of an outer join, so an admission carrying a
     large share of all bills stays splittable. Both joins shuffle the
-    admissions by the same key, which Spark reuses.
+    admissions by the same key, so Spark reuses that exchange. Admissions
+    without an id can match no bill and pass through with NULL bill columns.
     """
     bills = billing.where(F.col("admission_id").isNotNull()).select(
         "admission_id", "bill_id", "service_charges", "insurance_amount", "total_bill")
-    billed = admissions.join(bills, "admission_id", "inner")
-    billed_ids = bills.select("admission_id").distinct()
-    unbilled = admissions.join(billed_ids, "admission_id", "left_anti").select(
-        *admissions.columns,
-        *[F.lit(None).cast(bills.schema[c].dataType).alias(c)
-          for c in ("bill_id", "service_charges", "insurance_amount", "total_bill")])
-    return billed.select(*FACT_COLUMNS).unionByName(unbilled.select(*FACT_COLUMNS))
+    keyed = admissions.where(F.col("admission_id").isNotNull())
+    no_bill = [F.lit(None).cast(bills.schema[c].dataType).alias(c)
+               for c in ("bill_id", "service_charges", "insurance_amount", "total_bill")]
+    billed = keyed.join(bills, "admission_id", "inner")
+    unbilled = keyed.join(bills.select("admission_id").distinct(), "admission_id", "left_anti")
+    unkeyed = admissions.where(F.col("admission_id").isNull())
+    return (billed.select(*FACT_COLUMNS)
+            .unionByName(unbilled.select(*admissions.columns, *no_bill).select(*FACT_COLUMNS))
+            .unionByName(unkeyed.select(*admissions.columns, *no_bill).select(*FACT_COLUMNS)))
 
 
 def daily_admissions(admissions: DataFrame) -> DataFrame:

@@ -45,40 +45,52 @@ def row_versions(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Key values on two or more rows, NULL counting as one value, with their row counts.
+
+    Only the key column is shuffled, after map-side partial counting.
+    """
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("key_rows")).where(F.col("key_rows") >= 2)
+
+
+def rows_with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key is among ``keys`` (NULL-safe equality).
+
+    Repeated keys are normally a small share, so Spark broadcasts them
+    (their measured size decides) and the full table is filtered in place,
+    without a shuffle; otherwise it is a skew-splittable sort-merge join.
+    """
+    k = keys.select(F.col(key).alias("_key"))
+    return df.join(k, df[key].eqNullSafe(k["_key"]), "left_semi")
+
+
 def key_duplicates(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keys on two or more raw rows, with raw copies and distinct versions."""
+    """Keys on two or more raw rows, with raw copies and distinct versions.
+
+    Keys are counted first; only the rows of repeated keys are then compared
+    whole, so the full-row shuffle covers the duplicates, not the table.
+    """
+    candidates = rows_with_keys(df, repeated_keys(df, spec.key), spec.key)
     return (
-        row_versions(df).groupBy(spec.key)
+        row_versions(candidates).groupBy(spec.key)
         .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("copies") >= 2)
         .select(F.lit(spec.name).alias("table_name"), F.col(spec.key).cast("bigint").alias("record_id"),
                 F.col("copies").cast("bigint").alias("copies"),
                 F.col("versions").cast("bigint").alias("versions"))
     )
 
 
-def flag_rejected(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Distinct rows with ``copies`` and a ``rejected`` flag.
+def rejected_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The distinct raw rows that miss a required field or share their key.
 
-    A row is rejected when a required field is missing or its key (NULL
-    keys counting as one value) occurs on two or more raw rows. The key
-    counts are joined back with a NULL-safe equi-join, which adaptive
-    execution can split when one key is very frequent.
+    Rows missing a field are found by a filter; rows sharing their key (NULL
+    keys counting as one value) by counting keys first and selecting the
+    rows of repeated keys. Only these candidates are made distinct, so the
+    full-row shuffle is sized by the rejects, not by the table.
     """
-    versions = row_versions(df)
-    dup_keys = (
-        versions.groupBy(spec.key).agg(F.sum("copies").alias("key_rows"))
-        .where(F.col("key_rows") >= 2)
-        .select(F.col(spec.key).alias("_dup_key"), F.lit(True).alias("_dup"))
-    )
-    joined = versions.join(dup_keys, versions[spec.key].eqNullSafe(dup_keys["_dup_key"]), "left")
-    rejected = _missing_flag(df, spec) | F.coalesce(F.col("_dup"), F.lit(False))
-    return joined.select(*df.columns, "copies", rejected.alias("rejected"))
-
-
-def rejected_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """The distinct raw rows that miss a required field or share their key."""
-    return flag_rejected(df, spec).where("rejected").select(*df.columns)
+    duplicated = rows_with_keys(df, repeated_keys(df, spec.key), spec.key)
+    missing = df.where(_missing_flag(df, spec))
+    return duplicated.unionByName(missing).distinct()
 
 
 def orphans(child: DataFrame, child_spec: TableSpec, fk: str, parent: DataFrame,
@@ -106,18 +118,17 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 def quality_summary(tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
     """Rows checked and failing per table rule and per foreign key.
 
-    Each table rule is one aggregate over the distinct-row counts, which
-    yields the raw row count and the failing distinct rows in one pass.
+    Row counts are plain counts; failing rows are counted over the distinct
+    rejected rows, which are found without shuffling whole clean rows.
     """
     frames = []
     for spec in specs:
-        flagged = flag_rejected(tables[spec.name], spec)
-        frames.append(flagged.agg(
-            F.sum("copies").alias("checked_rows"),
-            F.count(F.when(F.col("rejected"), 1)).alias("failing_rows"),
-        ).select(F.lit(spec.name).alias("table_name"), F.lit("required_or_duplicate").alias("check_name"),
-                 F.coalesce(F.col("checked_rows").cast("bigint"), F.lit(0).cast("bigint")).alias("checked_rows"),
-                 F.col("failing_rows").cast("bigint").alias("failing_rows")))
+        table = tables[spec.name]
+        frames.append(table.agg(F.count(F.lit(1)).alias("checked_rows")).select(
+            F.lit(spec.name).alias("table_name"), F.lit("required_or_duplicate").alias("check_name"),
+            F.col("checked_rows").cast("bigint").alias("checked_rows"),
+            rejected_rows(table, spec).select(F.count(F.lit(1))).scalar().cast("bigint").alias("failing_rows"),
+        ))
     for spec in specs:
         for ref in spec.foreign_keys:
             child = tables[spec.name]
