@@ -77,3 +77,37 @@ def billing_in_cents(billing: DataFrame) -> DataFrame:
 
 def clean_billing(billing: DataFrame, patients: DataFrame) -> DataFrame:
     return billing_in_cents(keep_known_patients(billing, patients))
+
+
+def patient_history(patients: DataFrame) -> DataFrame:
+    """A slowly changing patient dimension: one row per distinct registration version.
+
+    Re-registrations repeat a patient id with a later registration date and
+    possibly another age, city or insurance. Each distinct version is valid
+    from its registration date until the patient's next later registration
+    date (``valid_to`` exclusive, NULL while current). Versions with the same
+    date share their validity; versions without a date are listed with NULL
+    validity and are never current. Exact repeats collapse first.
+
+    The ordered window runs over one row per (patient, registration date), so
+    a patient sent millions of times still contributes at most one row per
+    calendar day to it.
+    """
+    versions = patients.where(F.col("patient_id").isNotNull()).distinct()
+    dated = versions.where(F.col("registration_date").isNotNull())
+    days = dated.select("patient_id", "registration_date").distinct()
+    w = Window.partitionBy("patient_id").orderBy("registration_date")
+    spans = days.select(
+        "patient_id", "registration_date",
+        F.lead("registration_date").over(w).alias("valid_to"),
+        F.row_number().over(w).alias("version"),
+    )
+    history = dated.join(spans, ["patient_id", "registration_date"]).select(
+        *patients.columns, F.col("registration_date").alias("valid_from"), "valid_to",
+        F.col("version").cast("int").alias("version"),
+        F.col("valid_to").isNull().alias("is_current"))
+    undated = versions.where(F.col("registration_date").isNull()).select(
+        *patients.columns, F.lit(None).cast("date").alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"), F.lit(None).cast("int").alias("version"),
+        F.lit(False).alias("is_current"))
+    return history.unionByName(undated)

@@ -393,3 +393,27 @@ def upcoming_appointments_by_week(appointments_with_doctor: DataFrame, as_of: st
         .agg(_count().alias("appointments"), F.count_distinct("patient_id").alias("distinct_patients"))
         .orderBy("week_start", F.asc_nulls_first("department"))
     )
+
+
+def admission_billing_coverage(clean_admissions: DataFrame, clean_billing: DataFrame) -> DataFrame:
+    """Per department and admission month: admissions, how many have a bill, and amounts.
+
+    Bills are first summed per admission (a partial aggregate), so the join
+    meets one row per billed admission and no admission is counted once per
+    bill. An admission with versions in two departments counts in both.
+    """
+    admitted = clean_admissions.where(
+        F.col("department").isNotNull() & F.col("admission_date").isNotNull()
+    ).select("department", month_start("admission_date").alias("month"), "admission_id").distinct()
+    owed = clean_billing.where(F.col("admission_id").isNotNull()).groupBy("admission_id").agg(
+        F.count(F.lit(1)).alias("bills"), F.sum("total_bill").alias("owed"))
+    grouped = admitted.join(owed, "admission_id", "left").groupBy("department", "month").agg(
+        _count().alias("admissions"), F.count("bills").alias("billed_admissions"),
+        sum_cents("owed").alias("total_billed"))
+    return grouped.select(
+        "department", "month", "admissions", "billed_admissions",
+        (F.col("billed_admissions") / F.col("admissions")).alias("coverage"),
+        "total_billed",
+        F.when(F.col("billed_admissions") > 0,
+               F.col("total_billed").cast("double") / F.col("billed_admissions")).alias("billed_per_admission"),
+    ).orderBy("department", "month")

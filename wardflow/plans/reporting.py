@@ -131,6 +131,12 @@ def upcoming_appointments_by_week(spark: SparkSession, folder: str) -> DataFrame
     return reports.upcoming_appointments_by_week(HospitalModel(spark, folder).appointments_with_doctor)
 
 
+def admission_billing_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of admissions with a bill, and billed amounts, per department and month."""
+    m = HospitalModel(spark, folder)
+    return reports.admission_billing_coverage(m.clean_admissions, m.clean_billing)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL over the source tables.
 
@@ -383,3 +389,21 @@ FROM appointments_with_doctor
 WHERE status = 'Scheduled' AND appointment_date >= DATE '2025-01-01'
 GROUP BY 1, 2
 """
+
+ADMISSION_BILLING_COVERAGE_SQL = STAGED_CTES + """
+, a AS (
+    SELECT DISTINCT department, CAST(date_trunc('month', admission_date) AS DATE) AS month, admission_id
+    FROM clean_admissions WHERE department IS NOT NULL AND admission_date IS NOT NULL
+),
+o AS (
+    SELECT admission_id, count(*) AS bills, sum(total_bill) AS owed
+    FROM clean_billing WHERE admission_id IS NOT NULL GROUP BY admission_id
+)
+SELECT department, month, count(*) AS admissions, count(o.bills) AS billed_admissions,
+       count(o.bills) / CAST(count(*) AS DOUBLE) AS coverage,
+       CAST(coalesce(sum(o.owed), 0) AS DECIMAL(20,2)) AS total_billed,
+       CASE WHEN count(o.bills) > 0
+            THEN CAST(coalesce(sum(o.owed), 0) AS DOUBLE) / count(o.bills) END AS billed_per_admission
+FROM a LEFT JOIN o ON a.admission_id = o.admission_id
+GROUP BY department, month
+"""
