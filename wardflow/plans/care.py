@@ -46,7 +46,7 @@ def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the source tables.
+# The same results stated in SQL over the source tables.
 
 STAY_ANOMALIES_SQL = """
 SELECT * FROM (

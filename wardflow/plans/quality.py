@@ -85,7 +85,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the source tables.
+# The same results stated in SQL over the source tables.
 
 MISSING_REQUIRED_FIELDS_SQL = """
 SELECT 'patients' AS table_name, patient_id AS record_id,

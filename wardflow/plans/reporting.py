@@ -138,7 +138,7 @@ def admission_billing_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the source tables.
+# The same results stated in SQL over the source tables.
 
 PATIENT_OVERVIEW_SQL = STAGED_CTES + "SELECT * FROM patient_overview"
 APPOINTMENTS_WITH_DOCTOR_SQL = STAGED_CTES + "SELECT * FROM appointments_with_doctor"

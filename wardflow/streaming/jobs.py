@@ -166,6 +166,6 @@ def billing_stream_department_totals(spark: SparkSession, folder: str) -> DataFr
 
 
 
-# Reference SQL for the landing report, over the source tables.
+# The landing report stated in SQL over the source tables.
 RAW_STREAM_INGEST_SQL = " UNION ALL ".join(
     f"SELECT '{s.name}' AS table_name, (SELECT count(*) FROM {s.name}) AS rows" for s in SOURCES)
