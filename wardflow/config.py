@@ -41,6 +41,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stable_checkpoint_root(spark: SparkSession) -> str:
+    """A checkpoint folder that stays the same across sessions, for streaming progress.
+
+    ``SparkContext.setCheckpointDir`` adds a fresh subfolder per context, which
+    suits lineage cuts but not a stream that must resume where it stopped;
+    streams therefore use the configured folder itself.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return os.path.dirname(current.rstrip("/"))
+    return os.path.join(warehouse_root(spark), "_checkpoints")
+
+
 def folder_token(folder: str) -> str:
     """A short stable name for a source folder, used to key per-source state."""
     return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]

@@ -1,9 +1,9 @@
 """Structured Streaming jobs: landing extracts and keeping reports current.
 
 Sources are read as file streams with their declared schema. Progress and
-aggregation state live in checkpoint folders under the session's checkpoint
-directory, keyed by the source folder, so stopping and restarting a job
-neither loses nor repeats input:
+aggregation state live in checkpoint folders under the configured checkpoint
+directory (the same in every session), keyed by the source folder and the
+warehouse, so stopping and restarting a job neither loses nor repeats input:
 
 * landing appends to a Parquet file sink, whose commit log makes each
   micro-batch land exactly once;
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import checkpoint_root, folder_token
+from ..config import folder_token, stable_checkpoint_root
 from ..operators import cleaning
 from ..schema import SOURCES, SPECS
 from ..sources.tables import SourceTables, table_path
@@ -60,7 +60,7 @@ def stream_token(wh: Warehouse, folder: str) -> str:
 
 
 def state_dir(spark: SparkSession, token: str, job: str) -> str:
-    return os.path.join(checkpoint_root(spark), "wardflow-streams", token, job)
+    return os.path.join(stable_checkpoint_root(spark), "wardflow-streams", token, job)
 
 
 def run(query: StreamingQuery) -> None:
