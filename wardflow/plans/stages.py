@@ -69,7 +69,7 @@ def append_log(wh: Warehouse, name: str, rows: list[tuple]) -> DataFrame:
     data = [(last + i + 1, *r) for i, r in enumerate(rows)]
     frame = wh.spark.createDataFrame(data, spec.schema)
     wh.write(frame, "raw", name, mode="append")
-    return wh.read("raw", name).where(F.col("id") > F.lit(last))
+    return wh.read("raw", name).where(F.col("id").between(last + 1, last + len(rows)))
 
 
 def create_warehouse(wh: Warehouse) -> None:
