@@ -156,3 +156,29 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
         assert cleaning.clean_patients(again.raw.patients.repartition(7)).count() == base.clean_patients.count()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_upsert_replaces_inserts_and_keeps(spark):
+    from wardflow.operators import merge
+
+    # Made-up bookings: 1 is updated, 2 is kept, 3 is new, 4 arrives twice identically.
+    staged = _frame(spark, "appointments", [
+        (1, 10, 7, D(2024, 5, 1), "Scheduled", "New"),
+        (1, 10, 7, D(2024, 5, 1), "Scheduled", "New"),
+        (2, 11, 7, D(2024, 5, 2), "Completed", "New"),
+    ])
+    arrived = _frame(spark, "appointments", [
+        (1, 10, 7, D(2024, 5, 3), "Completed", "New"),
+        (3, 12, 8, D(2024, 6, 1), "Scheduled", "Follow-up"),
+        (4, 13, 8, D(2024, 6, 2), "Scheduled", "New"),
+        (4, 13, 8, D(2024, 6, 2), "Scheduled", "New"),
+    ])
+    merged = sorted(tuple(r) for r in merge.upsert_by_key(staged, arrived, "appointment_id").collect())
+    assert merged == [
+        (1, 10, 7, D(2024, 5, 3), "Completed", "New"),
+        (2, 11, 7, D(2024, 5, 2), "Completed", "New"),
+        (3, 12, 8, D(2024, 6, 1), "Scheduled", "Follow-up"),
+        (4, 13, 8, D(2024, 6, 2), "Scheduled", "New"),
+    ]
+    actions = {r.appointment_id: r.action for r in merge.merge_summary(staged, arrived, "appointment_id").collect()}
+    assert actions == {1: "updated", 3: "inserted", 4: "inserted"}

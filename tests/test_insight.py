@@ -145,3 +145,35 @@ def test_census_forecast_shape(spark, sf001):
         assert r.forecast_inpatients >= 0 and not math.isnan(r.forecast_inpatients)
         assert r.low_inpatients <= r.high_inpatients
     assert set(per_dept.values()) == {28}
+
+
+def test_census_forecast_matches_hand_computation(spark):
+    import datetime as dt
+    import random
+
+    from wardflow.operators import forecast
+
+    # Made-up census: two departments over ten weeks, with empty days.
+    rng = random.Random(3)
+    end = dt.date(2025, 1, 1)
+    rows = []
+    for dept in ("Cardiology", "Oncology"):
+        for back in range(1, 71):
+            day = end - dt.timedelta(days=back)
+            if rng.random() < 0.2:
+                continue
+            rows.append((day, dept, rng.randrange(1, 30)))
+    census = spark.createDataFrame(rows, "census_date date, department string, inpatients long")
+    got = {(r.department, r.forecast_date): r for r in
+           forecast.census_forecast(census, end.isoformat(), weeks=8, horizon_days=14).collect()}
+    for dept in ("Cardiology", "Oncology"):
+        window = {d: n for d, dep, n in rows if dep == dept and end - dt.timedelta(days=56) <= d < end}
+        days = [end - dt.timedelta(days=b) for b in range(1, 57)]
+        values = {d: window.get(d, 0) for d in days}
+        level = (sum(values[d] for d in days[:7]) / 7) / (sum(values.values()) / 56)
+        for h in range(14):
+            day = end + dt.timedelta(days=h)
+            same = [values[d] for d in days if d.weekday() == day.weekday()]
+            row = got[(dept, day)]
+            assert math.isclose(row.forecast_inpatients, sum(same) / 8 * level, rel_tol=1e-9)
+            assert row.low_inpatients == min(same) and row.high_inpatients == max(same)
