@@ -40,12 +40,12 @@ def clean_patients(patients: DataFrame) -> DataFrame:
 
 
 def known_patient_ids(patients: DataFrame) -> DataFrame:
-    """The distinct patient ids of the patients table (NULL ids never match).
+    """The patient ids of the patients table (NULL ids never match).
 
-    Deduplicated by a partially aggregated ``distinct``, so an id repeated on
-    many patient rows cannot make one side of the membership join skewed.
+    Repeated ids need no deduplication: a semi join only tests membership,
+    and Spark drops an explicit ``distinct`` there by itself.
     """
-    return patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    return patients.select("patient_id").where(F.col("patient_id").isNotNull())
 
 
 def keep_known_patients(child: DataFrame, patients: DataFrame) -> DataFrame:

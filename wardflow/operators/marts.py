@@ -20,7 +20,7 @@ def fact_admissions_billing(admissions: DataFrame, billing: DataFrame) -> DataFr
     unknown drop out; the bill's own patient_id is not carried.
 
     It is planned as an inner join plus the admissions that have no bill
-    (an anti join against the distinct billed admission ids). Adaptive
+    (an anti join against the billed admission ids). Adaptive
     execution can split a skewed key on either side of an inner join, but
     only on the preserved side of an outer join, so an admission carrying a
     large share of all bills stays splittable. Both joins shuffle the
@@ -33,7 +33,7 @@ def fact_admissions_billing(admissions: DataFrame, billing: DataFrame) -> DataFr
     no_bill = [F.lit(None).cast(bills.schema[c].dataType).alias(c)
                for c in ("bill_id", "service_charges", "insurance_amount", "total_bill")]
     billed = keyed.join(bills, "admission_id", "inner")
-    unbilled = keyed.join(bills.select("admission_id").distinct(), "admission_id", "left_anti")
+    unbilled = keyed.join(bills.select("admission_id"), "admission_id", "left_anti")
     unkeyed = admissions.where(F.col("admission_id").isNull())
     return (billed.select(*FACT_COLUMNS)
             .unionByName(unbilled.select(*admissions.columns, *no_bill).select(*FACT_COLUMNS))
