@@ -170,3 +170,17 @@ def test_create_warehouse_is_idempotent_and_typed(spark, wh):
     assert spark.table("raw.pipeline_audit").columns == ["id", "run_time", "status", "message"]
     assert {t.name for t in spark.catalog.listTables("analytics")} >= {
         t for t, _ in stages.ANALYTICS_TABLES}
+
+
+def test_rerun_leaves_the_same_warehouse(spark, wh, sf001):
+    src = SourceTables(spark, sf001)
+    stages.daily_refresh(wh, src, run_key="first", sleep=lambda s: None)
+    first = {t: spark_rows(wh.read(ns, t)) for ns, t in
+             [("staging", "patients"), ("analytics", "fact_admissions_billing"),
+              ("quarantine", "billing_rejected"), ("analytics", "agg_daily_admissions")]}
+    audit_rows = wh.read("raw", "pipeline_audit").count()
+    stages.daily_refresh(wh, src, run_key="first", sleep=lambda s: None)
+    for (t, rows), (ns, _) in zip(first.items(), [("staging", 0), ("analytics", 0), ("quarantine", 0),
+                                                  ("analytics", 0)]):
+        assert spark_rows(wh.read(ns, t)) == rows, t
+    assert wh.read("raw", "pipeline_audit").count() == audit_rows + 1

@@ -60,7 +60,7 @@ def unreconciled_bills(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unreconciled_bills(HospitalModel(spark, folder).clean_billing)
 
 
-def staged_tables(m: HospitalModel) -> dict[str, DataFrame]:
+def _staged_tables(m: HospitalModel) -> dict[str, DataFrame]:
     return {"patients": m.clean_patients, "doctors": m.doctors,
             "appointments": m.clean_appointments, "admissions": m.clean_admissions,
             "billing": m.clean_billing}
@@ -69,7 +69,7 @@ def staged_tables(m: HospitalModel) -> dict[str, DataFrame]:
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, staged and dropped row counts per source table."""
     m = HospitalModel(spark, folder)
-    return quality.load_reconciliation(_raw(m), staged_tables(m), [s.name for s in SOURCES])
+    return quality.load_reconciliation(_raw(m), _staged_tables(m), [s.name for s in SOURCES])
 
 
 def unexpected_category_values(spark: SparkSession, folder: str) -> DataFrame:
