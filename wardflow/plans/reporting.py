@@ -30,39 +30,48 @@ def billing_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts: patients, appointments, admission rows and distinct admissions."""
     m = HospitalModel(spark, folder)
     return reports.kpi_counts(m.patient_overview, m.appointments_with_doctor, m.admissions_view)
 
 
 def kpi_total_billed(spark: SparkSession, folder: str) -> DataFrame:
+    """The 'Total Billed' card: patient-owed sum over billed fact rows, with its label."""
     return reports.kpi_total_billed(HospitalModel(spark, folder).billing_view)
 
 
 def patients_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged patients per age group."""
     return reports.patients_by_age_group(HospitalModel(spark, folder).patient_overview)
 
 
 def patients_by_insurance(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged patients and their share per insurance type."""
     return reports.patients_by_insurance(HospitalModel(spark, folder).patient_overview)
 
 
 def registrations_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient registrations per month, ascending."""
     return reports.registrations_by_month(HospitalModel(spark, folder).patient_overview)
 
 
 def appointments_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Appointments per status, largest first."""
     return reports.appointments_by_status(HospitalModel(spark, folder).appointments_with_doctor)
 
 
 def appointments_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Appointments per doctor's department, largest first."""
     return reports.appointments_by_department(HospitalModel(spark, folder).appointments_with_doctor)
 
 
 def admissions_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission rows and distinct admissions per department, largest first."""
     return reports.admissions_by_department(HospitalModel(spark, folder).admissions_view)
 
 
 def stay_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics of length of stay per department."""
     return reports.stay_distribution(HospitalModel(spark, folder).admissions_view)
 
 
@@ -72,62 +81,75 @@ def billing_by_department(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def charges_vs_insurance(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges and insurer payment per billed fact row, with department."""
     return reports.charges_vs_insurance(HospitalModel(spark, folder).billing_view)
 
 
 def monthly_billing_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed rows and patient-owed totals per billing month and department."""
     return reports.monthly_billing_by_department(HospitalModel(spark, folder).billing_view)
 
 
 def insurance_coverage_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges, insurer payments, patient-owed totals and insured share per department."""
     return reports.insurance_coverage_by_department(HospitalModel(spark, folder).billing_view)
 
 
 def unlinked_billing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged bills by whether they reach the admission fact."""
     m = HospitalModel(spark, folder)
     return reports.unlinked_billing_summary(m.clean_billing, m.clean_admissions)
 
 
 def top_patients_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 patients owing the most over all staged bills."""
     return reports.top_patients_by_spend(HospitalModel(spark, folder).clean_billing)
 
 
 def billing_by_insurance_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged bills, patients and patient-owed totals per insurance type."""
     m = HospitalModel(spark, folder)
     return reports.billing_by_insurance_type(m.clean_billing, m.clean_patients)
 
 
 def department_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, stay, appointments and billed amounts per department and month."""
     m = HospitalModel(spark, folder)
     return reports.department_monthly_scorecard(m.clean_admissions, m.appointments_with_doctor,
                                                 m.billing_view)
 
 
 def doctor_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings, distinct patients, outcomes and no-show rate per doctor."""
     return reports.doctor_workload(HospitalModel(spark, folder).clean_appointments)
 
 
 def patient_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings, completed visits, admissions and amount owed per staged patient."""
     m = HospitalModel(spark, folder)
     return reports.patient_activity_summary(m.clean_patients, m.clean_appointments,
                                             m.clean_admissions, m.clean_billing)
 
 
 def no_show_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """No-show rate of held or missed appointments by visit type and weekday."""
     return reports.no_show_rates(HospitalModel(spark, folder).clean_appointments)
 
 
 def admissions_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions and mean stay per patient age group and department."""
     m = HospitalModel(spark, folder)
     return reports.admissions_by_age_group(m.clean_admissions, m.patient_overview)
 
 
 def registration_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients of each registration month completing a visit k months later."""
     m = HospitalModel(spark, folder)
     return reports.registration_cohort_activity(m.clean_patients, m.clean_appointments)
 
 
 def upcoming_appointments_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked future appointments per week and doctor department."""
     return reports.upcoming_appointments_by_week(HospitalModel(spark, folder).appointments_with_doctor)
 
 
