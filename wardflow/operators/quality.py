@@ -177,28 +177,32 @@ def _as_text(c: str, dtype: T.DataType) -> F.Column:
     return v.cast("string")
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values for every column of one table.
-
-    The table is unpivoted to (column, value) once, counted per distinct
-    value (partial aggregation shrinks repeated values before the shuffle),
-    then summed per column.
-    """
+def column_values(df: DataFrame, table_name: str) -> DataFrame:
+    """A table unpivoted to (table_name, column_name, value) text rows, one per cell."""
     types = {f.name: f.dataType for f in df.schema.fields}
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), _as_text(c, types[c]).alias("value"))
         for c in df.columns
     ])).alias("p")
-    per_value = (
-        df.select(pairs).groupBy(F.col("p.column_name").alias("column_name"),
-                                 F.col("p.value").alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_value.groupBy("column_name").agg(
+    return df.select(F.lit(table_name).alias("table_name"), pairs).select(
+        "table_name", "p.column_name", "p.value")
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs and distinct non-NULL values for every column of the given tables.
+
+    All tables are unpivoted to (table, column, value) and counted together:
+    one count per distinct value (partial aggregation shrinks repeated values
+    before the shuffle), then one sum per column, so the whole profile is two
+    shuffles however many tables and columns there are.
+    """
+    cells = reduce(DataFrame.unionByName, [column_values(df, name) for name, df in tables.items()])
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.count("value").cast("bigint").alias("distinct_values"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values")
+    )
 
 
 def row_count(df: DataFrame) -> F.Column:

@@ -79,9 +79,7 @@ def unexpected_category_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs and distinct values of every source column."""
-    raw = _raw(HospitalModel(spark, folder))
-    return reduce(DataFrame.unionByName,
-                  [quality.column_profile(raw[s.name], s.name) for s in SOURCES])
+    return quality.column_profile(_raw(HospitalModel(spark, folder)))
 
 
 # ---------------------------------------------------------------------------
