@@ -23,3 +23,24 @@ JOBS = [
 def test_no_python_in_plan(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+PARTITION_SENSITIVE = [care.overlapping_stays, care.readmissions_30d, care.care_episodes,
+                       care.bed_occupancy_daily, quality.rejected_patient_rows, quality.duplicate_keys,
+                       staging.clean_patients, staging.patient_dimension_history,
+                       reporting.stay_distribution, reporting.top_patients_by_spend]
+
+
+@pytest.mark.parametrize("job", PARTITION_SENSITIVE, ids=[j.__name__ for j in PARTITION_SENSITIVE])
+def test_results_do_not_depend_on_partitioning(spark, odd, job):
+    from .oracle import spark_rows
+
+    baseline = spark_rows(job(spark, odd))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        assert spark_rows(job(spark, odd)) == baseline
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
