@@ -3,9 +3,9 @@
 Per-patient time logic is expressed so that no single patient's history
 has to be sorted or paired inside one task:
 
-* interval overlaps and look-backs are bucketed equi-joins on
-  (patient, month) or (patient, day) instead of per-patient self joins, so
-  the join emits only candidate pairs that share a bucket;
+* interval overlaps and look-backs are bucketed equi-joins on (patient,
+  day), (patient, week) or (patient, month) instead of per-patient self
+  joins, so the join emits only candidate pairs that share a bucket;
 * sequential scans (episodes, interval unions) first collapse stays to one
   row per (patient, day), so a window per patient sees at most one row per
   calendar day, however many stays the patient has;
@@ -136,15 +136,21 @@ def closed_stays(clean_admissions: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _week_index(c: F.Column) -> F.Column:
+    """Weeks since Monday 1970-01-05, so each bucket runs Monday to Sunday."""
+    return F.floor(F.datediff(c, F.lit("1970-01-05").cast(T.DateType())) / 7).cast(T.IntegerType())
+
+
 def readmissions(clean_admissions: DataFrame, window_days: int = 30) -> DataFrame:
     """Stays starting within ``window_days`` after the same patient's earlier discharge.
 
     Earlier stays are reduced to one row per (patient, discharge day) holding
     the two largest admission ids (the second is needed when the first is
-    the readmitted stay itself). Each such row is spread over the
-    ``window_days + 1`` days it can precede and equi-joined to stays on
-    (patient, admission day), so the join output is bounded by
-    (window_days + 1) candidates per stay, whatever the patient's history.
+    the readmitted stay itself). Each such row is listed under the weeks its
+    look-ahead window touches (at most ``window_days // 7 + 2``) and
+    equi-joined to stays on (patient, start week); the exact window is then
+    checked. Candidates per stay are bounded by the calendar days in reach,
+    whatever the patient's history.
     """
     stays = closed_stays(clean_admissions)
     keys = ["patient_id", "discharge_date"]
@@ -154,13 +160,16 @@ def readmissions(clean_admissions: DataFrame, window_days: int = 30) -> DataFram
             .groupBy(*keys).agg(F.max("admission_id").alias("top2")))
     earlier = top1.join(top2, keys, "left").select(
         "patient_id", F.col("discharge_date").alias("prev_discharge"), "top1", "top2",
-        F.explode(F.sequence(F.col("discharge_date"),
-                             F.date_add(F.col("discharge_date"), window_days))).alias("admission_date"),
+        F.explode(F.sequence(_week_index(F.col("discharge_date")),
+                             _week_index(F.date_add(F.col("discharge_date"), window_days)))).alias("week"),
     )
-    later = stays.select(*STAY_COLUMNS, "length_of_stay_days")
+    later = stays.select(*STAY_COLUMNS, "length_of_stay_days",
+                         _week_index(F.col("admission_date")).alias("week"))
     prev_id = F.when(F.col("top1") != F.col("admission_id"), F.col("top1")).otherwise(F.col("top2"))
+    in_window = (F.col("prev_discharge") <= F.col("admission_date")) & (
+        F.col("admission_date") <= F.date_add(F.col("prev_discharge"), window_days))
     candidates = (
-        later.join(earlier, ["patient_id", "admission_date"])
+        later.join(earlier, ["patient_id", "week"]).where(in_window)
         .select(*STAY_COLUMNS, "length_of_stay_days",
                 F.struct(F.col("prev_discharge"), prev_id.alias("prev_id")).alias("prev"))
         .where(F.col("prev.prev_id").isNotNull())
