@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import age_group, iso_weekday, money_label, month_start, sum_cents, week_start
+from ..functions.columns import iso_weekday, money_label, month_start, sum_cents, week_start
 
 
 def _count() -> F.Column:
