@@ -44,3 +44,67 @@ def test_results_do_not_depend_on_partitioning(spark, odd, job):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+@pytest.fixture()
+def skew_settings(spark):
+    """Settings that make adaptive execution treat a small hot partition as skewed."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.enabled": "true",
+                "spark.sql.adaptive.skewJoin.enabled": "true",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def _executed_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_keys_are_split(spark, skew_settings):
+    from pyspark.sql import functions as F
+
+    from wardflow.operators import cleaning, marts
+
+    # Made-up tables: doctor 7, admission 7 and patient 7 each hold a third of the rows.
+    n = 120_000
+    hot = F.when(F.col("id") % 3 == 0, F.lit(7))
+    appts = spark.range(n).select(
+        F.col("id").alias("appointment_id"), hot.otherwise(F.col("id") % 1000).alias("patient_id"),
+        hot.otherwise(F.col("id") % 500).alias("doctor_id"),
+        F.lit("2024-01-01").cast("date").alias("appointment_date"),
+        F.lit("Completed").alias("status"), F.lit("New").alias("visit_type"))
+    doctors = spark.range(500).select(
+        F.col("id").alias("doctor_id"), F.lit("Dr. X").alias("name"), F.lit("Emergency").alias("department"),
+        F.lit("General").alias("specialization"), F.lit(3).alias("experience_years"))
+    patients = spark.range(1000).select(F.col("id").alias("patient_id"))
+    admissions = spark.range(2000).select(
+        F.col("id").alias("admission_id"), (F.col("id") % 1000).alias("patient_id"),
+        F.lit("Oncology").alias("department"), F.lit("2024-01-01").cast("date").alias("admission_date"),
+        F.lit("2024-01-03").cast("date").alias("discharge_date"), F.lit(2).alias("length_of_stay_days"))
+    bills = spark.range(n).select(
+        F.col("id").alias("bill_id"), F.lit(1).cast("long").alias("patient_id"),
+        hot.otherwise(F.col("id") % 2000).alias("admission_id"),
+        F.lit(10).cast("decimal(10,2)").alias("service_charges"),
+        F.lit(1).cast("decimal(10,2)").alias("insurance_amount"),
+        F.lit(9).cast("decimal(10,2)").alias("total_bill"))
+
+    with_doctor = marts.appointments_with_doctor(appts, doctors)
+    assert "skew=true" in _executed_plan(with_doctor) and with_doctor.count() == n
+
+    fact = marts.fact_admissions_billing(admissions, bills)
+    assert "skew=true" in _executed_plan(fact) and fact.count() == n
+
+    known = cleaning.keep_known_patients(appts, patients)
+    assert "skew=true" in _executed_plan(known) and known.count() == n
