@@ -182,3 +182,18 @@ def test_upsert_replaces_inserts_and_keeps(spark):
     ]
     actions = {r.appointment_id: r.action for r in merge.merge_summary(staged, arrived, "appointment_id").collect()}
     assert actions == {1: "updated", 3: "inserted", 4: "inserted"}
+
+
+def test_money_label_rounding(spark):
+    from wardflow.functions.columns import money_label
+
+    df = spark.createDataFrame([(v,) for v in ("2.50", "3.50", "1234567.50", "-1234.50", "-0.40", "0.00")],
+                               "v string").select(spark_col("v").cast("decimal(20,2)").alias("v"))
+    labels = [r[0] for r in df.select(money_label("v")).collect()]
+    assert labels == ["$2", "$4", "$1,234,568", "$-1,234", "$0", "$0"]
+
+
+def spark_col(name):
+    from pyspark.sql import functions as F
+
+    return F.col(name)

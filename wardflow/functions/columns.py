@@ -79,6 +79,10 @@ def age_group(c: ColumnOrName = "age") -> Column:
 
 
 def money_label(c: ColumnOrName) -> Column:
-    """'$' and the amount in whole units with thousands separators (halves to even)."""
-    return F.concat(F.lit("$"), F.format_number(col(c), 0))
+    """'$' and the amount in whole units with thousands separators (halves to even).
+
+    Rounding happens before formatting, so an amount that rounds to zero
+    shows no minus sign; negative amounts read like '$-1,234'.
+    """
+    return F.concat(F.lit("$"), F.format_number(F.bround(col(c), 0), 0))
 
