@@ -10,6 +10,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardflow.operators import care, cleaning, marts, quality, reports
 from wardflow.plans.model import HospitalModel
@@ -188,12 +189,7 @@ def test_money_label_rounding(spark):
     from wardflow.functions.columns import money_label
 
     df = spark.createDataFrame([(v,) for v in ("2.50", "3.50", "1234567.50", "-1234.50", "-0.40", "0.00")],
-                               "v string").select(spark_col("v").cast("decimal(20,2)").alias("v"))
+                               "v string").select(F.col("v").cast("decimal(20,2)").alias("v"))
     labels = [r[0] for r in df.select(money_label("v")).collect()]
     assert labels == ["$2", "$4", "$1,234,568", "$-1,234", "$0", "$0"]
 
-
-def spark_col(name):
-    from pyspark.sql import functions as F
-
-    return F.col(name)
