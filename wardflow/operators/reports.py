@@ -47,11 +47,12 @@ def patients_by_age_group(patient_overview: DataFrame) -> DataFrame:
 def patients_by_insurance(patient_overview: DataFrame) -> DataFrame:
     """Patients per insurance type and their share of all patients.
 
-    The total is a window over the grouped result, which holds one row per
-    insurance type, so no second pass over the patients is needed.
+    The total is a scalar subquery over the grouped result (one row per
+    insurance type), computed once and inlined as a constant, so neither a
+    second pass over the patients nor a single-partition window is needed.
     """
     grouped = patient_overview.groupBy("insurance_type").agg(_count().alias("patients"))
-    total = F.sum("patients").over(Window.partitionBy())
+    total = grouped.select(F.sum("patients")).scalar()
     return grouped.select(
         "insurance_type", "patients",
         (F.col("patients").cast("double") / total.cast("double")).alias("share"),
