@@ -88,12 +88,12 @@ def create_warehouse(wh: Warehouse) -> None:
     }
     for name in (PIPELINE_AUDIT.name, INGESTION_METADATA.name):
         ensure_log(wh, name, None)
-    for table, source in STAGING_TABLES:
-        if not wh.exists("staging", table):
-            wh.write(shapes[source], "staging", table)
-    for table, source in ANALYTICS_TABLES:
-        if not wh.exists("analytics", table):
-            wh.write(shapes[source], "analytics", table)
+    for namespace, tables in (("staging", STAGING_TABLES), ("analytics", ANALYTICS_TABLES)):
+        for table, source in tables:
+            if wh.exists(namespace, table):
+                wh.register(namespace, table)
+            else:
+                wh.write(shapes[source], namespace, table)
     wh.spark.sql("CREATE DATABASE IF NOT EXISTS reporting")
 
 
@@ -156,6 +156,9 @@ def load(wh: Warehouse, now: datetime | None = None,
          audit_seed: DataFrame | None = None) -> DataFrame:
     """Publish staging and analytics tables, then append the audit row.
 
+    Analytics tables holding the same rows as a staging table share its
+    files, so those rows are written once per load.
+
     The audit row is written last: 'SUCCESS' / 'Pipeline completed' after all
     writes, or 'FAILED' with the error text, after which the error is raised.
     """
@@ -164,7 +167,10 @@ def load(wh: Warehouse, now: datetime | None = None,
         wh.write_all([(lambda s=source: wh.read("processed", s), "staging", table)
                       for table, source in STAGING_TABLES]
                      + [(lambda s=source: wh.read("processed", s), "analytics", table)
-                        for table, source in ANALYTICS_TABLES])
+                        for table, source in ANALYTICS_TABLES if wh.owns_files("analytics", table)])
+        for table, _ in ANALYTICS_TABLES:
+            if not wh.owns_files("analytics", table):
+                wh.register("analytics", table)
     except Exception as exc:
         message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         append_log(wh, PIPELINE_AUDIT.name, [(now or utc_now(), "FAILED", message)])

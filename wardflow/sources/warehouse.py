@@ -6,7 +6,8 @@ Layout under the warehouse root::
     quarantine/<set>     rejected rows and orphan references
     processed/<set>      cleaned tables, the fact and the daily aggregates
     staging/<table>      published cleaned tables
-    analytics/<table>    published star schema
+    analytics/<table>    published star schema (dimensions and the appointments
+                         fact read the staging files of the same rows)
     exports/<view>       CSV exports of the reporting views
 
 Every table is an external Parquet table, so replacing its files keeps the
@@ -29,6 +30,15 @@ from ..config import warehouse_root
 # Upper bound on table writes submitted at once by ``write_all``.
 MAX_CONCURRENT_WRITES = 8
 
+# Published tables that always hold exactly the rows of another published
+# table keep no copy of their own: their catalog entry points at the other
+# table's files, so a load writes those rows once.
+SHARED_FILES: dict[tuple[str, str], tuple[str, str]] = {
+    ("analytics", "dim_patients"): ("staging", "patients"),
+    ("analytics", "dim_doctors"): ("staging", "doctors"),
+    ("analytics", "fact_appointments"): ("staging", "appointments"),
+}
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -45,8 +55,14 @@ class Warehouse:
         return cls(spark, warehouse_root(spark))
 
     def path(self, namespace: str, name: str) -> str:
+        namespace, name = SHARED_FILES.get((namespace, name), (namespace, name))
         return os.path.join(self.root, namespace, name)
 
+    @staticmethod
+    def owns_files(namespace: str, name: str) -> bool:
+        """False for tables that read another table's files (see ``SHARED_FILES``)."""
+        return (namespace, name) not in SHARED_FILES
+
     def exists(self, namespace: str, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path(namespace, name))
