@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks: cleaning, marts, reports, quality and care analytics."""

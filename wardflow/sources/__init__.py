@@ -1,0 +1 @@
+"""Typed readers for the extracts and the warehouse's tables, sinks and catalog entries."""

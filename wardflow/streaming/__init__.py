@@ -1,0 +1 @@
+"""Structured Streaming jobs: landing extracts and running aggregates that survive restarts."""
