@@ -177,3 +177,18 @@ def test_census_forecast_matches_hand_computation(spark):
             row = got[(dept, day)]
             assert math.isclose(row.forecast_inpatients, sum(same) / 8 * level, rel_tol=1e-9)
             assert row.low_inpatients == min(same) and row.high_inpatients == max(same)
+
+
+def test_census_backtest_compares_with_what_followed(spark):
+    import datetime as dt
+
+    from wardflow.operators import forecast
+
+    # Made-up census: a flat 10 inpatients, then 12 during the last four weeks.
+    end = dt.date(2025, 1, 1)
+    rows = [(end - dt.timedelta(days=b), "Oncology", 12 if b <= 28 else 10) for b in range(1, 100)]
+    census = spark.createDataFrame(rows, "census_date date, department string, inpatients long")
+    r = forecast.census_forecast_backtest(census, end.isoformat()).first()
+    assert (r.department, r.days) == ("Oncology", 28)
+    assert math.isclose(r.mean_abs_error, 2.0) and math.isclose(r.mean_census, 12.0)
+    assert math.isclose(r.relative_error, 2.0 / 12.0)

@@ -18,6 +18,8 @@ pass, without building a calendar of empty days.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,3 +73,31 @@ def census_forecast(census: DataFrame, as_of: str = "2025-01-01", weeks: int = 8
                 "low_inpatients", "high_inpatients")
         .orderBy("department", "forecast_date")
     )
+
+
+def census_forecast_backtest(census: DataFrame, as_of: str = "2025-01-01", weeks: int = 8,
+                             horizon_days: int = 28) -> DataFrame:
+    """How well the forecast would have done over the last ``horizon_days`` before ``as_of``.
+
+    The forecast is made from the history before ``as_of - horizon_days`` only
+    and compared day by day with the census that followed (days without
+    inpatients count as 0). One row per forecast department: days compared,
+    mean absolute error, mean actual census and the error relative to it.
+    """
+    cutoff = (dt.date.fromisoformat(as_of) - dt.timedelta(days=horizon_days)).isoformat()
+    predicted = census_forecast(census.where(F.col("census_date") < F.lit(cutoff).cast(T.DateType())),
+                                cutoff, weeks, horizon_days)
+    actual = census.where(F.col("department").isNotNull()).select(
+        "department", F.col("census_date").alias("forecast_date"),
+        F.col("inpatients").cast("double").alias("actual"))
+    errors = predicted.join(actual, ["department", "forecast_date"], "left").select(
+        "department", "forecast_inpatients", F.coalesce("actual", F.lit(0.0)).alias("actual"))
+    return (
+        errors.groupBy("department").agg(
+            F.count(F.lit(1)).alias("days"),
+            F.avg(F.abs(F.col("forecast_inpatients") - F.col("actual"))).alias("mean_abs_error"),
+            F.avg("actual").alias("mean_census"))
+        .withColumn("relative_error",
+                    F.when(F.col("mean_census") > 0, F.col("mean_abs_error") / F.col("mean_census")))
+        .orderBy("department")
+    )

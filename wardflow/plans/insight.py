@@ -46,6 +46,12 @@ def census_forecast(spark: SparkSession, folder: str, as_of: str = "2025-01-01")
     return forecast.census_forecast(census, as_of)
 
 
+def census_forecast_backtest(spark: SparkSession, folder: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Accuracy of the census forecast over the four weeks before ``as_of``, per department."""
+    census = care.bed_occupancy(HospitalModel(spark, folder).clean_admissions, as_of)
+    return forecast.census_forecast_backtest(census, as_of)
+
+
 # Exact counterparts of the approximate reports, used to check their error.
 EXACT_DISTINCT_PATIENTS_BY_DEPARTMENT_SQL = STAGED_CTES + """
 SELECT department, CAST(date_trunc('month', admission_date) AS DATE) AS month,
