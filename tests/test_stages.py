@@ -184,3 +184,26 @@ def test_rerun_leaves_the_same_warehouse(spark, wh, sf001):
                                                   ("analytics", 0)]):
         assert spark_rows(wh.read(ns, t)) == rows, t
     assert wh.read("raw", "pipeline_audit").count() == audit_rows + 1
+
+
+def test_merge_rewrites_only_touched_partitions(spark, wh):
+    import datetime as dt
+
+    from wardflow.operators import merge
+
+    # Made-up bookings: ids 1-2 in range 0, 25 in range 2; 1 is updated with a moved date, 15 is new.
+    schema = "appointment_id long, status string, appointment_date date"
+    staged = spark.createDataFrame([(1, "Scheduled", dt.date(2024, 5, 1)), (2, "Completed", dt.date(2024, 6, 2)),
+                                    (25, "Completed", dt.date(2024, 7, 2))], schema)
+    arrived = spark.createDataFrame([(1, "Completed", dt.date(2024, 9, 3)), (15, "Scheduled", dt.date(2024, 8, 1))],
+                                    schema)
+    part = merge.key_range("appointment_id", 10).alias("id_range")
+    wh.write_partitioned(staged.select("*", part), "staging", "bookings", "id_range")
+    untouched = os.path.join(wh.path("staging", "bookings"), "id_range=2")
+    before = sorted(os.listdir(untouched))
+    wh.merge_into("staging", "bookings", arrived.select("*", part), "appointment_id", "id_range")
+    rows = sorted((r.appointment_id, r.status, r.appointment_date)
+                  for r in wh.read("staging", "bookings").collect())
+    assert rows == [(1, "Completed", dt.date(2024, 9, 3)), (2, "Completed", dt.date(2024, 6, 2)),
+                    (15, "Scheduled", dt.date(2024, 8, 1)), (25, "Completed", dt.date(2024, 7, 2))]
+    assert sorted(os.listdir(untouched)) == before

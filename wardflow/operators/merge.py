@@ -37,3 +37,28 @@ def merge_summary(staged: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
         .join(staged_keys, key, "left")
         .select(key, F.when(F.col("_staged"), "updated").otherwise("inserted").alias("action"))
     )
+
+
+def key_range(key: str, width: int) -> F.Column:
+    """A partition value that depends on the key alone: ``floor(key / width)``.
+
+    Partitioning a keyed table this way keeps every version of a key in one
+    partition, so a merge never empties a partition it does not rewrite.
+    With keys assigned in arrival order, new keys land in the newest ranges
+    and most updates in recent ones.
+    """
+    return F.floor(F.col(key) / width).cast("long")
+
+
+def merged_partitions(staged: DataFrame, arrived: DataFrame, key: str, partition_by: str) -> DataFrame:
+    """The merged rows of the partitions the arrived rows fall in: what an overwrite of those writes.
+
+    ``partition_by`` must be a function of the key (see ``key_range``), so a
+    key's staged versions sit in the partition its arrived rows fall in.
+    Untouched partitions are neither read into the merge nor rewritten, so
+    a batch costs the size of the partitions it touches, not of the table.
+    Partition values compare NULL-safe.
+    """
+    touched = arrived.select(F.col(partition_by).alias("_part")).distinct()
+    affected = staged.join(touched, staged[partition_by].eqNullSafe(touched["_part"]), "left_semi")
+    return upsert_by_key(affected, arrived, key)

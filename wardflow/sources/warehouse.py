@@ -127,6 +127,42 @@ class Warehouse:
             raise errors[0]
         return {name: f.result() for name, f in futures}
 
+    def write_partitioned(self, df: DataFrame, namespace: str, name: str, partition_by: str) -> int:
+        """Replace a table partitioned by one column; returns the rows written."""
+        obs = Observation(f"{namespace}.{name}")
+        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .partitionBy(partition_by).parquet(self.path(namespace, name)))
+        self.register(namespace, name)
+        return int(obs.get.get("rows", 0))
+
+    def merge_into(self, namespace: str, name: str, arrived: DataFrame, key: str,
+                   partition_by: str) -> int:
+        """Upsert arrived rows by key into a partitioned table, rewriting touched partitions only.
+
+        The table must be partitioned by a function of the key (for example
+        ``operators.merge.key_range``), so that every version of a key lives
+        in one partition.
+
+        The merged rows of the touched partitions are checkpointed first (a
+        reliable checkpoint in the session's checkpoint folder), so the write
+        no longer reads the table it replaces; the write then uses dynamic
+        partition overwrite, which swaps exactly those partitions. Returns the
+        rows written.
+        """
+        from ..config import checkpoint_root
+        from ..operators.merge import merged_partitions
+
+        checkpoint_root(self.spark)
+        staged = self.read(namespace, name)
+        rows = merged_partitions(staged, arrived.select(*staged.columns), key, partition_by)
+        rows = rows.checkpoint(eager=True)
+        obs = Observation(f"merge {namespace}.{name}")
+        (rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(self.path(namespace, name)))
+        self.register(namespace, name)
+        return int(obs.get.get("rows", 0))
+
     def row_counts(self, entries: list[tuple[str, str, str]], columns: list[str]) -> DataFrame:
         """A lazy report of (label..., rows) read back from written tables.
 
