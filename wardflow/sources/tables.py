@@ -88,15 +88,20 @@ class SourceTables:
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name, self.fmt)
 
     def table(self, name: str) -> DataFrame:
-        spec = SPECS[name]
-        if self.fmt == "csv":
-            return read_csv_table(self.spark, self.path(name), spec)
-        return read_parquet_table(self.spark, self.path(name), spec)
+        """The table as a DataFrame; one relation per table, so files are listed once."""
+        if name not in self._frames:
+            spec = SPECS[name]
+            if self.fmt == "csv":
+                self._frames[name] = read_csv_table(self.spark, self.path(name), spec)
+            else:
+                self._frames[name] = read_parquet_table(self.spark, self.path(name), spec)
+        return self._frames[name]
 
     @property
     def patients(self) -> DataFrame:
