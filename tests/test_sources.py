@@ -36,3 +36,20 @@ def test_integer_text_with_decimal_point(spark, scratch_dir):
     rows = SourceTables(spark, scratch_dir, fmt="csv").doctors.orderBy("doctor_id").collect()
     assert [(r.doctor_id, r.specialization, r.experience_years, r.department) for r in rows] == [
         (7, "Trauma, critical care", 12, "Emergency"), (8, "None", None, None)]
+
+
+def test_inferred_reader_casts_stored_types(spark, scratch_dir):
+    from wardflow.schema import SPECS
+    from wardflow.sources.tables import read_parquet_inferred, read_parquet_table
+
+    # Made-up file whose id and age were written as 32-bit numbers and whose city is missing.
+    path = os.path.join(scratch_dir, "patients.parquet")
+    spark.createDataFrame([(1, "A", 34.0, "Male", None, "None")],
+                          "patient_id int, name string, age float, gender string, "
+                          "registration_date date, insurance_type string").write.parquet(path)
+    spec = SPECS["patients"]
+    for reader in (read_parquet_table, read_parquet_inferred):
+        df = reader(spark, path, spec)
+        assert df.schema == spec.schema
+        row = df.first()
+        assert (row.patient_id, row.age, row.city, row.insurance_type) == (1, 34.0, None, "None")

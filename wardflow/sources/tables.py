@@ -31,17 +31,34 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_parquet_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read a Parquet table and conform it to its spec.
+    """Read a Parquet table with its declared schema.
+
+    Declaring the schema spares the driver from reading file footers to infer
+    it. Spark's Parquet reader widens compatible stored types (for example
+    32- to 64-bit integers, float to double), but it does not check every
+    pairing: an integer column declared as a date would be read as days. The
+    declared types are the extract's contract; for files that may not honour
+    it, use ``read_parquet_inferred``.
+    """
+    return spark.read.schema(spec.schema).parquet(path)
+
 
-    The file's own schema is used for the scan (so pushdown works on the
-    stored types) and then cast to the declared types where they differ.
+def read_parquet_inferred(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read a Parquet table with the types its files carry, then cast to the spec.
+
+    Costs a footer read on the driver, but converts any stored type with
+    Spark's cast rules (unconvertible values become NULL under ``try_cast``).
     """
     df = spark.read.parquet(path)
     if [(f.name, f.dataType) for f in df.schema.fields] == [
         (f.name, f.dataType) for f in spec.schema.fields
     ]:
         return df
-    return conform(df, spec)
+    have = set(df.columns)
+    return df.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in spec.schema.fields
+    ])
 
 
 def read_csv_table(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
