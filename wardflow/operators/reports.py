@@ -97,8 +97,10 @@ def stay_distribution(admissions_view: DataFrame) -> DataFrame:
 
     Quantile p sits at 1-based position h = n*p + 0.5, clamped to [1, n],
     interpolated between its neighbours. The work runs on per-(department,
-    stay) counts, so the window and the rank lookups see one row per
-    distinct stay value instead of one row per admission.
+    stay) counts, so windows and lookups see one row per distinct stay value
+    instead of one row per admission. Ranks, quartiles and fences are
+    windows over the department, and the final statistics one grouped pass
+    on the same partitioning, so there is no join back.
     """
     values = admissions_view.where(
         F.col("department").isNotNull() & F.col("length_of_stay_days").isNotNull()
@@ -116,41 +118,29 @@ def stay_distribution(admissions_view: DataFrame) -> DataFrame:
         return F.least(F.greatest(h, F.lit(1.0)), F.col("n").cast("double"))
 
     def value_at(rank: F.Column) -> F.Column:
-        return F.max(F.when((F.col("first") <= rank) & (rank <= F.col("last")), F.col("v")))
+        return F.max(F.when((F.col("first") <= rank) & (rank <= F.col("last")), F.col("v"))).over(by_dept)
 
-    aggs = [F.first("n").alias("n"), F.min("v").alias("min_stay"), F.max("v").alias("max_stay")]
+    quartiles = []
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         h = position(p)
-        aggs += [
-            value_at(F.floor(h)).alias(f"{name}_lo"),
-            value_at(F.ceil(h)).alias(f"{name}_hi"),
-            F.first(h - F.floor(h)).alias(f"{name}_frac"),
-        ]
-    stats = ranked.groupBy("department").agg(*aggs)
-    for name in ("q1", "median", "q3"):
-        lo, hi, frac = F.col(f"{name}_lo"), F.col(f"{name}_hi"), F.col(f"{name}_frac")
-        stats = stats.withColumn(name, lo.cast("double") + frac * (hi - lo).cast("double"))
-    stats = stats.select(
-        "department", "n", "min_stay", "q1", "median", "q3", "max_stay",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_fence"),
-    )
-    whiskers = counts.join(stats.select("department", "lo_fence", "hi_fence"), "department").groupBy(
-        "department"
-    ).agg(
-        F.min(F.when(F.col("v") >= F.col("lo_fence"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("hi_fence"), F.col("v"))).alias("upper_whisker"),
-        F.sum(F.when((F.col("v") < F.col("lo_fence")) | (F.col("v") > F.col("hi_fence")),
-                     F.col("c")).otherwise(0)).alias("outliers"),
+        lo, hi = value_at(F.floor(h)), value_at(F.ceil(h))
+        quartiles.append((lo.cast("double") + (h - F.floor(h)) * (hi - lo).cast("double")).alias(name))
+    with_q = ranked.select("department", "v", "c", "n", *quartiles)
+    iqr = F.col("q3") - F.col("q1")
+    low_fence, high_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
+    return (
+        with_q.groupBy("department").agg(
+            F.first("n").cast("bigint").alias("n"),
+            F.min("v").cast("int").alias("min_stay"),
+            F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
+            F.max("v").cast("int").alias("max_stay"),
+            F.min(F.when(F.col("v") >= low_fence, F.col("v"))).cast("int").alias("lower_whisker"),
+            F.max(F.when(F.col("v") <= high_fence, F.col("v"))).cast("int").alias("upper_whisker"),
+            F.coalesce(F.sum(F.when((F.col("v") < low_fence) | (F.col("v") > high_fence), F.col("c"))),
+                       F.lit(0)).cast("bigint").alias("outliers"),
+        )
+        .orderBy("department")
     )
-    return stats.join(whiskers, "department").select(
-        "department", F.col("n").cast("bigint").alias("n"),
-        F.col("min_stay").cast("int").alias("min_stay"), "q1", "median", "q3",
-        F.col("max_stay").cast("int").alias("max_stay"),
-        F.col("lower_whisker").cast("int").alias("lower_whisker"),
-        F.col("upper_whisker").cast("int").alias("upper_whisker"),
-        F.col("outliers").cast("bigint").alias("outliers"),
-    ).orderBy("department")
 
 
 def billing_by_department(billing_view: DataFrame) -> DataFrame:
