@@ -44,7 +44,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     checkpoint_root(spark)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("patient_id").distinct().withColumn("label", F.col("patient_id"))
-    labels = labels.checkpoint(eager=True)
     for _ in range(max_rounds):
         key_labels = edges.join(labels, "patient_id").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_labels, "key").groupBy("patient_id").agg(
