@@ -57,6 +57,11 @@ def stable_checkpoint_root(spark: SparkSession) -> str:
     return os.path.join(warehouse_root(spark), "_checkpoints")
 
 
-def folder_token(folder: str) -> str:
-    """A short stable name for a source folder, used to key per-source state."""
-    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+def full_path(folder: str) -> str:
+    """An absolute form of a folder's path; one with a scheme (``s3a://...``) is one already."""
+    return folder if "://" in folder else os.path.abspath(_strip_scheme(folder))
+
+
+def folder_token(*folders: str) -> str:
+    """A short stable name for one or more folders, used to key state that belongs to them."""
+    return hashlib.sha1("|".join(map(full_path, folders)).encode()).hexdigest()[:12]

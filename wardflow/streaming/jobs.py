@@ -56,7 +56,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 def stream_token(wh: Warehouse, folder: str) -> str:
     """Key of one (warehouse, source folder) pair: its sinks and checkpoints belong together."""
-    return folder_token(wh.root + "|" + os.path.abspath(folder))
+    return folder_token(wh.root, folder)
 
 
 def state_dir(spark: SparkSession, token: str, job: str) -> str:
