@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import curriculum, quality, sharding, simhash
+from . import curriculum, decontamination, language, quality, sharding, simhash, toxicity
 from .text import word_count
 
 
@@ -34,3 +34,29 @@ def curriculum_plan(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+def _held_out(divisor: int, remainder: int):
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor)) == remainder
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from profiles learned on three quarters of them."""
+    docs = table(spark, folder, "documents")
+    held_out = _held_out(4, 2)
+    profiles = language.learn_profiles(docs.where(~held_out))
+    return language.identify_language(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, from labels of two thirds of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _held_out(3, 1)
+    model = toxicity.fit_toxicity(docs.where(~held_out), table(spark, folder, "labels").where(~held_out))
+    return model.score(docs).select("row.doc_id", "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontamination.leaked_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
