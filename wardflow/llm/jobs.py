@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import curriculum, decontamination, language, quality, sharding, simhash, toxicity
+from ..sources.scratch import Scratch
+from . import curriculum, decontamination, language, quality, sharding, simhash, toxicity, warc
 from .text import word_count
 
 
@@ -60,3 +61,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return decontamination.leaked_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives in the checkpoint folder and list the records read back from them."""
+    path = Scratch(spark, "archives").path("pages")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    return warc.archived_records(warc.read_archives(spark, path))

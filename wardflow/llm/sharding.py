@@ -10,6 +10,7 @@ makes one document per cut enough to place all others.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +44,16 @@ def byte_shards(rows: DataFrame, shards: int, order: list[str]) -> DataFrame:
 
 
 def stored_order(docs: DataFrame) -> list[Column]:
-    """The order in which the rows stand in the files they are read from."""
-    return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    """The order in which the rows stand in the files they are read from, or else that of doc_id.
+
+    Only a DataFrame that is read straight from files knows the former.
+    """
+    stored = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    try:
+        docs.select(*stored).schema
+    except AnalysisException:
+        return [F.col("doc_id")]
+    return stored
 
 
 def shard_documents(docs: DataFrame, shards: int, order: list[Column]) -> DataFrame:
