@@ -31,8 +31,12 @@ class Scratch:
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write the rows and return the written table."""
-        df.write.parquet(self.path(name))
+        """Write the rows and return the written table.
+
+        Zstandard works without the buffers outside the heap that the default
+        codec keeps for every file until the next garbage collection.
+        """
+        df.write.option("compression", "zstd").parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def drop(self, name: str) -> None:
