@@ -116,8 +116,10 @@ class LeakFinder:
     """The searchable benchmark: latent word vectors, item vectors and the items' words."""
 
     def __init__(self, items: list[tuple[int, list[bytes], list[bytes]]], vocabulary: dict[bytes, int],
-                 vectors: np.ndarray):
-        self.vocabulary, self.vectors = vocabulary, vectors.astype(np.float32)
+                 space: np.ndarray, weights: np.ndarray):
+        # A word's weighted latent vector, and last its squared weight, which adds up to a passage's length.
+        self.vocabulary = vocabulary
+        self.vectors = np.hstack([space * weights[:, None], weights[:, None] ** 2]).astype(np.float32)
         self.items, owners, rows = [], [], []
         for at, (item_id, words, answer) in enumerate(items):
             masks: dict[bytes, int] = {}
@@ -128,8 +130,12 @@ class LeakFinder:
                 owners.append(at)
                 rows.append(self.vectors[[vocabulary[w] for w in words[start:start + PASSAGE]]].sum(axis=0))
         self.owners = np.array(owners, np.int64)
-        found = np.array(rows, np.float32).reshape(len(rows), self.vectors.shape[1])
-        self.queries = (found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)).T
+        self.queries = self._directions(np.array(rows, np.float32).reshape(len(rows), self.vectors.shape[1])).T
+
+    @staticmethod
+    def _directions(sums: np.ndarray) -> np.ndarray:
+        """Latent vectors over the length of the whole TF-IDF vectors, so that what the space leaves out counts."""
+        return sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1e-9))
 
     def leaks(self, text: str | None) -> list[dict]:
         """The items that a whole text holds, each with the values of its best passage."""
@@ -145,18 +151,22 @@ class LeakFinder:
         block, first = np.unique(known // half, return_index=True)
         blocks[block] = np.add.reduceat(self.vectors[ids[known]], first, axis=0)
         passages = blocks[:-1] + blocks[1:]
-        norms = np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-        cosines = (passages @ self.queries) / norms
+        cosines = self._directions(passages) @ self.queries
         best: dict[int, dict] = {}
         for passage, query in np.argwhere(cosines >= CANDIDATE):
             item_id, masks, length, answer = self.items[self.owners[query]]
             around = words[max(0, passage * half - length):passage * half + PASSAGE + length]
+            present = 0  # no subsequence is longer than the item's words that occur at all
+            for word in masks.keys() & set(around):
+                present |= masks[word]
+            if present.bit_count() < PARAPHRASED * length:
+                continue
             overlap = common_words_in_order(masks, length, around) / length
             if overlap < PARAPHRASED or overlap <= best.get(item_id, {"overlap": 0})["overlap"]:
                 continue
             answered = bool(answer) and answer in b" %b " % b" ".join(around)
             if overlap >= COPIED or answered:
-                best[item_id] = {"item_id": item_id, "similarity": float(cosines[passage, query]),
+                best[item_id] = {"item_id": item_id, "similarity": min(1.0, float(cosines[passage, query])),
                                  "overlap": overlap, "answer_found": answered}
         return list(best.values())
 
@@ -177,7 +187,7 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> LeakFinder:
             items.append((row[0], words, plain_words(row[2]) or words[-ANSWER_WORDS:]))
     vocabulary = {w: i for i, w in enumerate(sorted({w for _, words, _ in items for w in words}), 1)}
     if not items:
-        return LeakFinder([], {}, np.zeros((1, 1)))
+        return LeakFinder([], {}, np.zeros((1, 1)), np.zeros(1))
     counts = document_frequencies(docs, vocabulary)
     weights = np.log((1 + counts[0]) / (1 + counts)) + 0.1
     weights[0] = 0.0
@@ -185,7 +195,7 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> LeakFinder:
         [([vocabulary[w] for w in words[i:i + PASSAGE]],) for _, words, _ in items
          for i in range(0, len(words), PASSAGE)], "words array<long>")
     space = latent_space(passages, weights)
-    return LeakFinder(items, vocabulary, space * weights[:, None])
+    return LeakFinder(items, vocabulary, space, weights)
 
 
 def find_leaks(docs: DataFrame, finder: LeakFinder) -> DataFrame:
