@@ -101,10 +101,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     """
     told = classify_pages(pages)
     total = told.agg(F.sum("payload_bytes")).first()[0] or 0
-    rows = pages.select("page_id", "url", "html").join(told, "page_id")
-    archives = max(1, min(-(-total // archive_bytes), 100_000))
-    spread = rows.repartition(max(archives, rows.sparkSession.sparkContext.defaultParallelism), "page_id")
-    spread.mapInArrow(_pieces(chunk_bytes, date), "value binary").select(
+    archives = max(-(-total // archive_bytes), pages.sparkSession.sparkContext.defaultParallelism)
+    # The join keeps this partitioning, so payloads move once.
+    spread = pages.select("page_id", "url", "html").repartition(archives, "page_id")
+    spread.join(told, "page_id").mapInArrow(_pieces(chunk_bytes, date), "value binary").select(
         F.col("value").cast("string").alias("value")).write.option("compression", "gzip").text(path)
 
 
