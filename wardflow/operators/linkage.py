@@ -1,17 +1,9 @@
 """Patient record linkage: connected components of a shared-attribute graph.
 
 Two patients are linked when they share a blocking key (the same name and
-city, or the same name and registration date). Each key value forms a
-clique; instead of materialising its pairs, patients and key values form a
-bipartite graph and the smallest patient id is propagated over it:
-
-    key label     = min(label of its patients)
-    patient label = min(own label, labels of its keys)
-
-until no label changes. Every step is a grouped ``min`` (partially
-aggregated, so a very common key costs one row per partition) and a join
-on the key. Labels are checkpointed each round to cut the lineage, so the
-loop can run any number of rounds and survives lost executors.
+city, or the same name and registration date). Each patient of a key is
+linked to the key's smallest patient, which connects the same patients as
+all pairs would, with one link per patient and key.
 """
 
 from __future__ import annotations
@@ -21,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import checkpoint_root
+from .components import connected_components
 
 
 def memberships(patients: DataFrame, blocking_keys: list[list[str]]) -> DataFrame:
@@ -34,36 +26,18 @@ def memberships(patients: DataFrame, blocking_keys: list[list[str]]) -> DataFram
     return reduce(DataFrame.unionByName, frames).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest member id) per node of a node-key bipartite graph.
-
-    ``edges`` has columns (patient_id, key). Returns (patient_id, label) for
-    every node that has at least one key.
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("patient_id").distinct().withColumn("label", F.col("patient_id"))
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "patient_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_labels, "key").groupBy("patient_id").agg(
-            F.min("key_label").alias("proposed"))
-        updated = labels.join(proposed, "patient_id", "left").select(
-            "patient_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("patient_id", "label")
-        if changed == 0:
-            break
-    return labels
+def key_links(edges: DataFrame) -> DataFrame:
+    """(src, dst) links from every patient of a key to its smallest patient; ``edges`` is (patient_id, key)."""
+    first = edges.groupBy("key").agg(F.min("patient_id").alias("dst"))
+    return edges.join(first, "key").select(F.col("patient_id").alias("src"), "dst")
 
 
 def link_patients(clean_patients: DataFrame) -> DataFrame:
     """Clusters of two or more staged patients that probably are one person."""
     named = clean_patients.where(F.col("name").isNotNull())
     edges = memberships(named, [["name", "city"], ["name", "registration_date"]])
-    labels = connected_components(edges)
+    labels = connected_components(key_links(edges)).select(
+        F.col("node").alias("patient_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).where(
         F.col("cluster_size") >= 2)
     return labels.join(sizes, "label").select(

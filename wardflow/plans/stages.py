@@ -62,14 +62,15 @@ def ensure_log(wh: Warehouse, name: str, seed: DataFrame | None) -> None:
 def append_log(wh: Warehouse, name: str, rows: list[tuple]) -> DataFrame:
     """Append rows (without id) to a control log; ids continue after the largest id.
 
-    Assumes one writer at a time, like the load it records.
+    Runs that append at once get different ids.
     """
     spec = SPECS[name]
     last = wh.read("raw", name).agg(F.max("id")).first()[0] or 0
-    data = [(last + i + 1, *r) for i, r in enumerate(rows)]
+    ids = wh.claim_ids("raw", name, last, len(rows))
+    data = [(i, *r) for i, r in zip(ids, rows)]
     frame = wh.spark.createDataFrame(data, spec.schema)
     wh.write(frame, "raw", name, mode="append")
-    return wh.read("raw", name).where(F.col("id").between(last + 1, last + len(rows)))
+    return wh.read("raw", name).where(F.col("id").isin(ids))
 
 
 def create_warehouse(wh: Warehouse) -> None:
@@ -156,9 +157,6 @@ def load(wh: Warehouse, now: datetime | None = None,
          audit_seed: DataFrame | None = None) -> DataFrame:
     """Publish staging and analytics tables, then append the audit row.
 
-    Analytics tables holding the same rows as a staging table share its
-    files, so those rows are written once per load.
-
     The audit row is written last: 'SUCCESS' / 'Pipeline completed' after all
     writes, or 'FAILED' with the error text, after which the error is raised.
     """
@@ -167,10 +165,7 @@ def load(wh: Warehouse, now: datetime | None = None,
         wh.write_all([(lambda s=source: wh.read("processed", s), "staging", table)
                       for table, source in STAGING_TABLES]
                      + [(lambda s=source: wh.read("processed", s), "analytics", table)
-                        for table, source in ANALYTICS_TABLES if wh.owns_files("analytics", table)])
-        for table, _ in ANALYTICS_TABLES:
-            if not wh.owns_files("analytics", table):
-                wh.register("analytics", table)
+                        for table, source in ANALYTICS_TABLES])
     except Exception as exc:
         message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         append_log(wh, PIPELINE_AUDIT.name, [(now or utc_now(), "FAILED", message)])
@@ -232,17 +227,18 @@ def export_csv(wh: Warehouse) -> DataFrame:
 
     The views are written concurrently, in the format of ``write_csv_table``.
     """
+    paths = {view: wh.new_version("exports", view) for view in REPORTING_VIEWS}
+
     def write(view: str) -> None:
-        write_csv_table(wh.spark.table(f"reporting.{view}"), wh.path("exports", view))
+        write_csv_table(wh.spark.table(f"reporting.{view}"), paths[view])
 
     with ThreadPoolExecutor(max_workers=len(REPORTING_VIEWS)) as pool:
         for done in [pool.submit(write, v) for v in REPORTING_VIEWS]:
             done.result()
     frames = []
     for view in REPORTING_VIEWS:
-        path = wh.path("exports", view)
         back = (wh.spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                .csv(path))
+                .csv(paths[view]))
         frames.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(view).alias("view_name"), F.col("rows").cast(T.LongType())))
     return reduce(DataFrame.unionByName, frames)
@@ -379,10 +375,13 @@ def export_reporting_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily end-to-end run over the folder's extracts; one row per stage."""
+    """The daily end-to-end run over the folder's extracts; one row per stage.
+
+    A run that stopped is taken up where it stopped, on whatever day.
+    """
     from ..config import folder_token
     return daily_refresh(Warehouse.for_session(spark), _sources(spark, folder),
-                         run_key=f"{folder_token(folder)}:{utc_now().date().isoformat()}")
+                         run_key=folder_token(folder))
 
 
 # ---------------------------------------------------------------------------

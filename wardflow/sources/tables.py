@@ -67,16 +67,18 @@ def read_csv_table(spark: SparkSession, path: str, spec: TableSpec | None = None
     With a spec, every field is read as text and converted with ``try_cast``
     so that values such as ``34.0`` in an integer column or an unparsable
     date become NULL instead of failing the job. Only an empty field is
-    NULL; the text ``None`` stays a value. Without a spec, types are inferred.
+    NULL; the text ``None`` stays a value. A column of the spec that the file
+    lacks is an error. Without a spec, types are inferred.
     """
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     if spec is None:
         return reader.option("inferSchema", True).csv(path)
     raw = reader.option("nullValue", "").option("emptyValue", "").csv(path)
+    if missing := [f.name for f in spec.schema.fields if f.name not in raw.columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     cols = []
     for f in spec.schema.fields:
-        c = F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None)
-        text = c.cast("string")
+        text = F.col(f"`{f.name}`").cast("string")
         if f.dataType.typeName() in ("long", "integer"):
             value = text.try_cast("decimal(38,6)").try_cast(f.dataType)
         else:
@@ -94,6 +96,7 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """
     (df.write.mode(mode).option("header", True).option("nullValue", "").option("emptyValue", '""')
      .option("quoteAll", False).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 

@@ -6,18 +6,20 @@ Layout under the warehouse root::
     quarantine/<set>     rejected rows and orphan references
     processed/<set>      cleaned tables, the fact and the daily aggregates
     staging/<table>      published cleaned tables
-    analytics/<table>    published star schema (dimensions and the appointments
-                         fact read the staging files of the same rows)
+    analytics/<table>    published star schema
     exports/<view>       CSV exports of the reporting views
 
-Every table is an external Parquet table, so replacing its files keeps the
-catalog entry (and any view over it) valid; a ``REFRESH TABLE`` drops
-cached file listings after each replace.
+Replacing a table writes a new version into a folder of its own and then
+points the catalog at it. Readers and other runs keep the version they
+started with, and a write that fails leaves the table as it was. Versions
+stay until a retention job removes them.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,16 +32,6 @@ from ..config import warehouse_root
 # Upper bound on table writes submitted at once by ``write_all``.
 MAX_CONCURRENT_WRITES = 8
 
-# Published tables that always hold exactly the rows of another published
-# table keep no copy of their own: their catalog entry points at the other
-# table's files, so a load writes those rows once.
-SHARED_FILES: dict[tuple[str, str], tuple[str, str]] = {
-    ("analytics", "dim_patients"): ("staging", "patients"),
-    ("analytics", "dim_doctors"): ("staging", "doctors"),
-    ("analytics", "fact_appointments"): ("staging", "appointments"),
-}
-
-
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -48,26 +40,44 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._registered: set[tuple[str, str]] = set()
+        self._own: dict[tuple[str, str], str] = {}
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> "Warehouse":
         return cls(spark, warehouse_root(spark))
 
     def path(self, namespace: str, name: str) -> str:
-        namespace, name = SHARED_FILES.get((namespace, name), (namespace, name))
-        return os.path.join(self.root, namespace, name)
+        """Where the table's current version lies: this run's own, or else the newest complete one."""
+        if (namespace, name) in self._own:
+            return self._own[namespace, name]
+        versions = self._versions(namespace, name)
+        return versions[-1] if versions else os.path.join(self.root, namespace, name)
+
+    def new_version(self, namespace: str, name: str) -> str:
+        """An unused folder for the table's next version; later names sort behind earlier ones."""
+        return os.path.join(self.root, namespace, name, f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
-    @staticmethod
-    def owns_files(namespace: str, name: str) -> bool:
-        """False for tables that read another table's files (see ``SHARED_FILES``)."""
-        return (namespace, name) not in SHARED_FILES
+    def _file_system(self, path: str):
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _versions(self, namespace: str, name: str) -> list[str]:
+        """Complete versions, oldest first; Spark marks a finished write with a _SUCCESS file."""
+        pattern, fs = self._file_system(os.path.join(self.root, namespace, name, "v-*", "_SUCCESS"))
+        return sorted(f.getPath().getParent().toString() for f in fs.globStatus(pattern) or [])
 
     def exists(self, namespace: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(namespace, name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return (namespace, name) in self._own or bool(self._versions(namespace, name))
+
+    def claim_ids(self, namespace: str, name: str, after: int, count: int) -> list[int]:
+        """``count`` ids above ``after`` that no other writer gets: each is claimed by creating a file."""
+        ids: list[int] = []
+        while len(ids) < count:
+            after += 1
+            p, fs = self._file_system(os.path.join(self.root, "ids", namespace, name, str(after)))
+            if fs.createNewFile(p):
+                ids.append(after)
+        return ids
 
     def read(self, namespace: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(namespace, name))
@@ -86,21 +96,21 @@ class Warehouse:
         location = self.path(namespace, name).replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
-        if (namespace, name) not in self._registered:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-            self._registered.add((namespace, name))
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {table}")
 
     def write(self, df: DataFrame, namespace: str, name: str, mode: str = "overwrite",
               register: bool = True) -> int:
-        """Write a table and return the number of rows written.
+        """Write a table's next version, or append to the current one; returns the number of rows written.
 
         The count is taken with an ``Observation`` while the rows are written,
         so it costs no second pass over the data.
         """
         obs = Observation(f"{namespace}.{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(
-            self.path(namespace, name))
+        append = mode == "append" and self.exists(namespace, name)
+        path = self.path(namespace, name) if append else self.new_version(namespace, name)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+        self._own[namespace, name] = path
         rows = obs.get.get("rows", 0)
         if register:
             self.register(namespace, name)
@@ -130,8 +140,9 @@ class Warehouse:
     def write_partitioned(self, df: DataFrame, namespace: str, name: str, partition_by: str) -> int:
         """Replace a table partitioned by one column; returns the rows written."""
         obs = Observation(f"{namespace}.{name}")
-        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .partitionBy(partition_by).parquet(self.path(namespace, name)))
+        path = self.new_version(namespace, name)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(partition_by).parquet(path)
+        self._own[namespace, name] = path
         self.register(namespace, name)
         return int(obs.get.get("rows", 0))
 
