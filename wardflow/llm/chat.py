@@ -56,23 +56,27 @@ def _ancestors(messages: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[D
         jumps[0], ["tree_id", "message_id"], "left").select(
         "tree_id", "message_id", "up", F.coalesce("up", "message_id").alias("root"), "score",
         F.lit(1).cast("long").alias("depth")), "way-0")
-    open_ = way.where(F.col("up").isNotNull()).count()
-    while open_:
+    done, open_ = way.where(F.col("up").isNull()), way.where(F.col("up").isNotNull())
+    left = open_.count()
+    while left:
         k = len(jumps)
-        above = way.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("up2"), F.col("root").alias("root2"),
-                           F.col("score").alias("score2"), F.col("depth").alias("depth2"))
-        way = scratch.save(way.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("up2").alias("up"), F.coalesce("root2", "root").alias("root"),
-            (F.col("score") + F.coalesce("score2", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth")), f"way-{k}")
+        above = done.unionByName(open_).select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("up2"), F.col("root").alias("root2"),
+            F.col("score").alias("score2"), F.col("depth").alias("depth2"))
+        # Only messages whose way goes on are joined again.
+        way = scratch.save(open_.join(above, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("up2").alias("up"), F.col("root2").alias("root"),
+            (F.col("score") + F.col("score2")).alias("score"), (F.col("depth") + F.col("depth2")).alias("depth")),
+            f"way-{k}")
         last = jumps[-1]
         jumps.append(scratch.save(last.join(
             last.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("up2")), ["tree_id", "up"]).select(
             "tree_id", "message_id", F.col("up2").alias("up")), f"up-{k}"))
-        before, open_ = open_, way.where(F.col("up").isNotNull()).count()
-        if open_ == before:  # only circles are left
+        done, open_ = done.unionByName(way.where(F.col("up").isNull())), way.where(F.col("up").isNotNull())
+        before, left = left, open_.count()
+        if left == before:  # only circles are left
             break
-    return way.where(F.col("up").isNull()), jumps
+    return done, jumps
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
