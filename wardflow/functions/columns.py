@@ -66,16 +66,20 @@ def iso_weekday(c: ColumnOrName) -> Column:
     return (F.weekday(col(c)) + 1).cast(T.IntegerType())
 
 
-def age_group(c: ColumnOrName = "age") -> Column:
-    """Reporting age bands; bounds are inclusive and anything else is '76+'."""
-    a = col(c)
-    return (
-        F.when(a < 18, "0-17")
-        .when(a.between(18, 35), "18-35")
-        .when(a.between(36, 55), "36-55")
-        .when(a.between(56, 75), "56-75")
-        .otherwise("76+")
-    )
+# Reporting age bands with the last year of age in each; all other ages are OLDEST_BAND.
+AGE_BANDS = {"0-17": 17, "18-35": 35, "36-55": 55, "56-75": 75}
+OLDEST_BAND = "76+"
+
+
+def age_group_sql(name: str = "age") -> str:
+    """The reporting age band of an age in whole years, as a SQL expression."""
+    bands = " ".join(f"WHEN {name} <= {last} THEN '{band}'" for band, last in AGE_BANDS.items())
+    return f"CASE {bands} ELSE '{OLDEST_BAND}' END"
+
+
+def month_start_sql(name: str) -> str:
+    """``month_start`` as a SQL expression."""
+    return f"CAST(date_trunc('month', {name}) AS DATE)"
 
 
 def money_label(c: ColumnOrName) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import quality
+from .cleaning import keep_known_patients
 
 STAY_COLUMNS = ["admission_id", "patient_id", "department", "admission_date", "discharge_date"]
 
@@ -80,7 +81,7 @@ def _month_index(c: F.Column) -> F.Column:
 SHORT_STAY_DAYS = 31
 
 
-def overlapping_stays(clean_admissions: DataFrame) -> DataFrame:
+def overlapping_stays(admissions: DataFrame, patients: DataFrame | None = None) -> DataFrame:
     """Pairs of one patient's stays that overlap in time.
 
     In an overlapping pair the later-starting stay ``b`` starts inside the
@@ -90,11 +91,14 @@ def overlapping_stays(clean_admissions: DataFrame) -> DataFrame:
     Short stays are listed per day they cover, so their candidates are
     exactly the stays starting inside them; long and open stays (open ones
     up to the latest admission date in the data) are listed per month.
+    With ``patients``, only their stays count; repeats are gone before that
+    join, and the next ones use other keys, so a hot patient can be split there.
     """
-    stays = clean_admissions.where(
+    stays = admissions.where(
         F.col("admission_date").isNotNull()
         & (F.col("discharge_date").isNull() | (F.col("discharge_date") >= F.col("admission_date")))
     ).select("admission_id", "patient_id", "admission_date", "discharge_date").distinct()
+    stays = keep_known_patients(stays, patients) if patients is not None else stays
     last_start = stays.select(F.max("admission_date")).scalar()
     short = F.col("discharge_date").isNotNull() & (
         F.datediff("discharge_date", "admission_date") <= SHORT_STAY_DAYS)
@@ -108,7 +112,7 @@ def overlapping_stays(clean_admissions: DataFrame) -> DataFrame:
     a_months = stays.where(~short).select(
         *a_cols, F.explode(F.sequence(
             _month_index(F.col("admission_date")),
-            _month_index(F.coalesce(F.col("discharge_date"), last_start)))).alias("bucket"))
+            _month_index(F.least(F.coalesce(F.col("discharge_date"), last_start), last_start)))).alias("bucket"))
     b_days = stays.select(*b_cols, F.col("admission_date").alias("bucket"))
     b_months = stays.select(*b_cols, _month_index(F.col("admission_date")).alias("bucket"))
     a_first = (F.col("a_start") < F.col("b_start")) | (
@@ -183,14 +187,14 @@ def readmissions(clean_admissions: DataFrame, window_days: int = 30) -> DataFram
 
 
 def _levels(intervals: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per-day counts of half-open [start, end) intervals, via a difference array.
+    """Per-day counts of half-open [start, end) intervals, each ``n`` times, via a difference array.
 
     Events are summed per (keys, day) first, so the ordered window only sees
     one row per key and event day; days between events are filled in with
     ``sequence``. Only days with a positive count are returned.
     """
-    events = intervals.select(*keys, F.col("start").alias("day"), F.lit(1).alias("d")).unionByName(
-        intervals.select(*keys, F.col("end").alias("day"), F.lit(-1).alias("d")))
+    events = intervals.select(*keys, F.col("start").alias("day"), F.col("n").alias("d")).unionByName(
+        intervals.select(*keys, F.col("end").alias("day"), (-F.col("n")).alias("d")))
     per_day = events.groupBy(*keys, "day").agg(F.sum("d").alias("d"))
     w = Window.partitionBy(*keys).orderBy("day")
     level = per_day.select(
@@ -222,25 +226,47 @@ def _union_intervals(intervals: DataFrame, keys: list[str]) -> DataFrame:
     return islands.groupBy(*keys, "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
-def bed_occupancy(clean_admissions: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
-    """Midnight census per day and department, open stays counted up to ``as_of``."""
+def inpatient_intervals(admissions: DataFrame, as_of: str, since: str | None = None,
+                        patients: DataFrame | None = None) -> DataFrame:
+    """Times in hospital up to ``as_of``: patient_id, department, start, end (exclusive), n stays.
+
+    Open stays last until ``as_of``. With ``since``, only what lies after it is
+    returned, and the scan leaves out stays that ended earlier. With
+    ``patients``, only theirs; equal times of one patient are counted before
+    that join.
+    """
     as_of_date = F.lit(as_of).cast(T.DateType())
-    stays = clean_admissions.where(
+    stays = admissions.where(
         F.col("admission_date").isNotNull() & (F.col("admission_date") < as_of_date)
-        & (F.col("discharge_date").isNull() | (F.col("discharge_date") >= F.col("admission_date")))
-    ).distinct()
-    intervals = stays.select(
-        "patient_id", "department", F.col("admission_date").alias("start"),
+        & (F.col("discharge_date").isNull() | (F.col("discharge_date") >= F.col("admission_date"))))
+    start = F.col("admission_date")
+    if since:
+        since_date = F.lit(since).cast(T.DateType())
+        stays = stays.where(F.col("discharge_date").isNull() | (F.col("discharge_date") > since_date))
+        start = F.greatest(start, since_date)
+    intervals = stays.distinct().select(
+        "patient_id", "department", start.alias("start"),
         F.least(F.coalesce(F.col("discharge_date"), as_of_date), as_of_date).alias("end"),
-    ).where(F.col("end") > F.col("start"))
-    inpatients = _levels(intervals, ["department"], "inpatients")
-    per_patient = _union_intervals(intervals, ["patient_id", "department"])
-    patients = _levels(per_patient, ["department"], "distinct_patients")
+    ).where(F.col("end") > F.col("start")).groupBy("patient_id", "department", "start", "end").agg(
+        F.count(F.lit(1)).alias("n"))
+    return keep_known_patients(intervals, patients) if patients is not None else intervals
+
+
+def inpatient_census(intervals: DataFrame) -> DataFrame:
+    """Stays at midnight per day and department: census_date, department, inpatients."""
+    return _levels(intervals, ["department"], "inpatients").select(
+        "census_date", "department", F.col("inpatients").cast("bigint").alias("inpatients"))
+
+
+def bed_occupancy(admissions: DataFrame, as_of: str = "2025-01-01", patients: DataFrame | None = None) -> DataFrame:
+    """Midnight census per day and department, open stays counted up to ``as_of``."""
+    intervals = inpatient_intervals(admissions, as_of, patients=patients)
+    per_patient = _union_intervals(intervals, ["patient_id", "department"]).withColumn("n", F.lit(1))
+    present = _levels(per_patient, ["department"], "distinct_patients")
     zero = F.lit(0).cast("bigint")
-    stacked = inpatients.select("census_date", "department", F.col("inpatients").cast("bigint"),
-                                zero.alias("distinct_patients")).unionByName(
-        patients.select("census_date", "department", zero.alias("inpatients"),
-                        F.col("distinct_patients").cast("bigint")))
+    stacked = inpatient_census(intervals).withColumn("distinct_patients", zero).unionByName(
+        present.select("census_date", "department", zero.alias("inpatients"),
+                       F.col("distinct_patients").cast("bigint")))
     return stacked.groupBy("census_date", "department").agg(
         F.sum("inpatients").cast("bigint").alias("inpatients"),
         F.sum("distinct_patients").cast("bigint").alias("distinct_patients"),

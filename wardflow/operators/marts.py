@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import age_group, month_start
+from ..functions.columns import age_group_sql, month_start_sql
 
 
 FACT_COLUMNS = ["admission_id", "patient_id", "department", "admission_date", "discharge_date",
@@ -59,13 +59,22 @@ def daily_appointments(appointments: DataFrame) -> DataFrame:
     )
 
 
+# Columns of the reporting views as SQL expressions: the DataFrame views below and
+# the views in the catalog are both made from them.
+PATIENT_OVERVIEW = ["patient_id", "gender", "age", f"{age_group_sql()} AS age_group", "city", "insurance_type",
+                    "registration_date", f"{month_start_sql('registration_date')} AS registration_month"]
+APPOINTMENTS_VIEW = ["appointment_id", "appointment_date", f"{month_start_sql('appointment_date')} AS appointment_month",
+                     "status", "visit_type", "patient_id", "doctor_id", "department", "specialization"]
+ADMISSIONS_VIEW = ["admission_id", "patient_id", "department", "admission_date", "discharge_date",
+                   "length_of_stay_days", f"{month_start_sql('admission_date')} AS admission_month"]
+BILLING_VIEW = ["bill_id", "admission_id", "patient_id", "department", "service_charges", "insurance_amount",
+                "total_bill", "admission_date", f"{month_start_sql('admission_date')} AS billing_month"]
+DOCTOR_COLUMNS = ["doctor_id", "department", "specialization"]
+
+
 def patient_overview(patients: DataFrame) -> DataFrame:
     """Staged patients with age group and registration month; the name is left out."""
-    return patients.select(
-        "patient_id", "gender", "age", age_group("age").alias("age_group"), "city",
-        "insurance_type", "registration_date",
-        month_start("registration_date").alias("registration_month"),
-    )
+    return patients.selectExpr(*PATIENT_OVERVIEW)
 
 
 def appointments_with_doctor(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
@@ -73,26 +82,33 @@ def appointments_with_doctor(appointments: DataFrame, doctors: DataFrame) -> Dat
 
     Doctors are joined as stored, so a doctor listed twice gives two rows.
     """
-    docs = doctors.select("doctor_id", "department", "specialization")
-    return appointments.join(docs, "doctor_id", "left").select(
-        "appointment_id", "appointment_date",
-        month_start("appointment_date").alias("appointment_month"),
-        "status", "visit_type", "patient_id", "doctor_id", "department", "specialization",
-    )
+    return appointments.join(doctors.select(*DOCTOR_COLUMNS), "doctor_id", "left").selectExpr(*APPOINTMENTS_VIEW)
 
 
 def admissions_view(fact: DataFrame) -> DataFrame:
     """Admission columns of the fact, once per bill, with the admission month."""
-    return fact.select(
-        "admission_id", "patient_id", "department", "admission_date", "discharge_date",
-        "length_of_stay_days", month_start("admission_date").alias("admission_month"),
-    )
+    return fact.selectExpr(*ADMISSIONS_VIEW)
 
 
 def billing_view(fact: DataFrame) -> DataFrame:
     """Billed fact rows with department and month taken from the admission."""
-    return fact.where(F.col("bill_id").isNotNull()).select(
-        "bill_id", "admission_id", "patient_id", "department", "service_charges",
-        "insurance_amount", "total_bill", "admission_date",
-        month_start("admission_date").alias("billing_month"),
-    )
+    return fact.where(F.col("bill_id").isNotNull()).selectExpr(*BILLING_VIEW)
+
+
+def view_statements() -> dict[str, str]:
+    """Queries of the catalog's reporting views, over the published tables."""
+    def select(columns: list[str], source: str) -> str:
+        return f"SELECT {', '.join(columns)} FROM {source}"
+
+    doctors = select(DOCTOR_COLUMNS, "analytics.dim_doctors")
+    return {
+        "vw_patient_overview": select(PATIENT_OVERVIEW, "analytics.dim_patients"),
+        "vw_appointments": select(
+            APPOINTMENTS_VIEW, f"analytics.fact_appointments LEFT JOIN ({doctors}) USING (doctor_id)"),
+        "vw_admissions": select(ADMISSIONS_VIEW, "analytics.fact_admissions_billing"),
+        "vw_billing": select(BILLING_VIEW, "analytics.fact_admissions_billing WHERE bill_id IS NOT NULL"),
+        "vw_daily_admissions": select(["*"], "analytics.agg_daily_admissions"),
+        "vw_daily_appointments": select(["*"], "analytics.agg_daily_appointments"),
+        "vw_pipeline_last_run": select(
+            ["status", "run_time", "message"], "raw.pipeline_audit ORDER BY run_time DESC NULLS FIRST, id DESC LIMIT 1"),
+    }

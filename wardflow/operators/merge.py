@@ -50,15 +50,24 @@ def key_range(key: str, width: int) -> F.Column:
     return F.floor(F.col(key) / width).cast("long")
 
 
+def range_width(rows: DataFrame, key: str, rows_per_range: int = 5_000_000) -> int:
+    """Width for ``key_range`` at which a range holds about so many rows, if keys are evenly spread."""
+    n, low, high = rows.agg(F.count(key), F.min(key), F.max(key)).first()
+    return max(1, (high - low + 1) * rows_per_range // n) if n else rows_per_range
+
+
 def merged_partitions(staged: DataFrame, arrived: DataFrame, key: str, partition_by: str) -> DataFrame:
     """The merged rows of the partitions the arrived rows fall in: what an overwrite of those writes.
 
     ``partition_by`` must be a function of the key (see ``key_range``), so a
     key's staged versions sit in the partition its arrived rows fall in.
-    Untouched partitions are neither read into the merge nor rewritten, so
-    a batch costs the size of the partitions it touches, not of the table.
-    Partition values compare NULL-safe.
+    Untouched partitions are neither read nor rewritten, so a batch costs the
+    size of the partitions it touches, not of the table. The touched values,
+    at most one per partition folder, are put into the filter, which prunes
+    the scan whatever the join strategy.
     """
-    touched = arrived.select(F.col(partition_by).alias("_part")).distinct()
-    affected = staged.join(touched, staged[partition_by].eqNullSafe(touched["_part"]), "left_semi")
-    return upsert_by_key(affected, arrived, key)
+    values = [r[0] for r in arrived.select(partition_by).distinct().collect()]
+    touched = F.col(partition_by).isin([v for v in values if v is not None])
+    if None in values:
+        touched = touched | F.col(partition_by).isNull()
+    return upsert_by_key(staged.where(touched), arrived, key)

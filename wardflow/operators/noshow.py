@@ -28,7 +28,7 @@ NUMERIC = ["experience_years"]
 
 
 def booking_features(appointments: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Booking rows joined to one patient row and one doctor row each."""
+    """Booking rows of the given patients, joined to one patient row and one doctor row each."""
     pats = patients.select(
         "patient_id", "gender", "insurance_type",
         (F.least(staged_age("age"), F.lit(100)) / 10).cast("int").cast("string").alias("age_band"))
@@ -37,14 +37,14 @@ def booking_features(appointments: DataFrame, patients: DataFrame, doctors: Data
         F.min(F.struct("department", "experience_years")).alias("d")
     ).select("doctor_id", "d.department", "d.experience_years")
     return (
-        appointments.join(pats, "patient_id", "left").join(docs, "doctor_id", "left")
+        appointments.join(pats, "patient_id").join(docs, "doctor_id", "left")
         .withColumn("weekday", iso_weekday("appointment_date").cast("string"))
         .withColumn("month", F.month("appointment_date").cast("string"))
         .withColumn("experience_years", F.coalesce(F.col("experience_years").cast("double"), F.lit(0.0)))
     )
 
 
-def no_show_scores(clean_appointments: DataFrame, clean_patients: DataFrame, doctors: DataFrame,
+def no_show_scores(appointments: DataFrame, clean_patients: DataFrame, doctors: DataFrame,
                    score_from: str = "2025-01-01", holdout_modulus: int = 5) -> DataFrame:
     """Probability of a no-show for held-out labelled bookings and for future bookings.
 
@@ -58,10 +58,10 @@ def no_show_scores(clean_appointments: DataFrame, clean_patients: DataFrame, doc
     is_future = (F.col("status") == "Scheduled") & (F.col("appointment_date") >= start)
     split = (F.when(is_labelled & ((F.col("appointment_id") % holdout_modulus) == 0), "holdout")
              .when(is_labelled, "train").when(is_future, "future"))
-    spark = clean_appointments.sparkSession
+    spark = appointments.sparkSession
     checkpoint_root(spark)
     rows = (
-        booking_features(clean_appointments, clean_patients, doctors)
+        booking_features(appointments, clean_patients, doctors)
         .withColumn("split", split).where(F.col("split").isNotNull())
         .withColumn("label", F.when(F.col("status") == "No-show", 1.0).otherwise(0.0))
         .select("appointment_id", "split", "label", *CATEGORICAL, *NUMERIC)

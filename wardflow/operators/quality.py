@@ -22,7 +22,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _missing_flag(df: DataFrame, spec: TableSpec) -> F.Column:
+def missing_flag(df: DataFrame, spec: TableSpec) -> F.Column:
     types = {f.name: f.dataType for f in df.schema.fields}
     return reduce(lambda a, b: a | b, [is_missing(c, types[c]) for c in spec.required])
 
@@ -33,7 +33,7 @@ def missing_required(df: DataFrame, spec: TableSpec) -> DataFrame:
     names = F.array_compact(F.array(*[
         F.when(is_missing(c, types[c]), F.lit(c)) for c in spec.required
     ]))
-    return df.where(_missing_flag(df, spec)).select(
+    return df.where(missing_flag(df, spec)).select(
         F.lit(spec.name).alias("table_name"),
         F.col(spec.key).cast("bigint").alias("record_id"),
         names.alias("missing_columns"),
@@ -89,7 +89,7 @@ def rejected_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     full-row shuffle is sized by the rejects, not by the table.
     """
     duplicated = rows_with_keys(df, repeated_keys(df, spec.key), spec.key)
-    missing = df.where(_missing_flag(df, spec))
+    missing = df.where(missing_flag(df, spec))
     return duplicated.unionByName(missing).distinct()
 
 

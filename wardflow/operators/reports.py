@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import iso_weekday, money_label, month_start, sum_cents, week_start
+from .cleaning import keep_known_patients
 
 
 def _count() -> F.Column:
@@ -182,9 +183,11 @@ def insurance_coverage_by_department(billing_view: DataFrame) -> DataFrame:
 def unlinked_billing_summary(clean_billing: DataFrame, clean_admissions: DataFrame) -> DataFrame:
     """Staged bills by whether they reach the admission fact.
 
-    The admission match is a left join against the distinct admission ids,
-    so each bill keeps exactly one row whatever the number of admission rows.
+    Bills are summed per admission first, so all outpatient bills, which have
+    no admission, are one row when they meet the distinct admission ids.
     """
+    per_admission = clean_billing.groupBy("admission_id").agg(
+        _count().alias("bills"), F.sum("total_bill").alias("total_bill"))
     admission_ids = (clean_admissions.select("admission_id").distinct()
                      .withColumn("linked", F.lit(True)))
     reason = (
@@ -193,29 +196,37 @@ def unlinked_billing_summary(clean_billing: DataFrame, clean_admissions: DataFra
         .otherwise("unknown_admission")
     )
     return (
-        clean_billing.join(admission_ids, "admission_id", "left")
+        per_admission.join(admission_ids, "admission_id", "left")
         .groupBy(reason.alias("reason"))
-        .agg(_count().alias("bills"), sum_cents("total_bill").alias("total_bill"))
+        .agg(F.sum("bills").alias("bills"), sum_cents("total_bill").alias("total_bill"))
         .orderBy("reason")
     )
 
 
-def top_patients_by_spend(clean_billing: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` patients owing the most; a per-partition top-k then a final merge."""
-    per_patient = clean_billing.groupBy("patient_id").agg(
-        _count().alias("bills"), sum_cents("total_bill").alias("total_bill"))
+def top_patients_by_spend(billing: DataFrame, patients: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` known patients owing the most; a per-partition top-k then a final merge.
+
+    ``billing`` has amounts in cents. Bills are summed per patient before
+    unknown patients are left out, so a patient with many bills moves as one row
+    per partition.
+    """
+    per_patient = keep_known_patients(billing.groupBy("patient_id").agg(
+        _count().alias("bills"), sum_cents("total_bill").alias("total_bill")), patients)
     top = per_patient.orderBy(F.desc("total_bill"), F.asc("patient_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("total_bill"), F.asc("patient_id")))
     return top.select(rank.cast("int").alias("rank"), "patient_id", "bills", "total_bill") \
         .orderBy("rank")
 
 
-def billing_by_insurance_type(clean_billing: DataFrame, clean_patients: DataFrame) -> DataFrame:
+def billing_by_insurance_type(billing: DataFrame, clean_patients: DataFrame) -> DataFrame:
+    """Bills (amounts in cents) of known patients, summed per patient before the join."""
     patients = clean_patients.select("patient_id", "insurance_type")
+    per_patient = billing.groupBy("patient_id").agg(
+        _count().alias("bills"), F.sum("total_bill").alias("total_bill"))
     return (
-        clean_billing.select("patient_id", "total_bill").join(patients, "patient_id")
+        per_patient.join(patients, "patient_id")
         .groupBy("insurance_type")
-        .agg(_count().alias("bills"), F.count_distinct("patient_id").alias("patients"),
+        .agg(F.sum("bills").alias("bills"), _count().alias("patients"),
              sum_cents("total_bill").alias("total_bill"))
         .orderBy(F.asc_nulls_first("insurance_type"))
     )
@@ -297,23 +308,24 @@ def doctor_workload(clean_appointments: DataFrame) -> DataFrame:
     ).orderBy("doctor_id")
 
 
-def patient_activity_summary(clean_patients: DataFrame, clean_appointments: DataFrame,
-                             clean_admissions: DataFrame, clean_billing: DataFrame) -> DataFrame:
+def patient_activity_summary(clean_patients: DataFrame, appointments: DataFrame,
+                             admissions: DataFrame, billing: DataFrame) -> DataFrame:
     """One line per staged patient.
 
-    The three activity tables are aggregated by patient_id first; the joins
-    then meet inputs that are already hash-partitioned on patient_id, so
-    they add no further shuffle of the activity rows.
+    The three activity tables (amounts in cents) are aggregated by patient_id
+    first, where they lie; the joins then leave out unknown patients and meet
+    inputs that are already hash-partitioned on patient_id, so they add no
+    further shuffle of the activity rows.
     """
-    appts = clean_appointments.groupBy("patient_id").agg(
+    appts = appointments.groupBy("patient_id").agg(
         _count().alias("appointments"),
         status_counts("Completed").alias("completed_appointments"),
         F.max(F.when(F.col("status") == "Completed", F.col("appointment_date")))
         .alias("last_completed_date"),
     )
-    adms = clean_admissions.groupBy("patient_id").agg(
+    adms = admissions.groupBy("patient_id").agg(
         F.count_distinct("admission_id").alias("admissions"))
-    bills = clean_billing.groupBy("patient_id").agg(
+    bills = billing.groupBy("patient_id").agg(
         _count().alias("bills"), sum_cents("total_bill").alias("total_billed"))
     zero = F.lit(0).cast("bigint")
     return (
@@ -343,24 +355,30 @@ def no_show_rates(clean_appointments: DataFrame) -> DataFrame:
     )
 
 
-def admissions_by_age_group(clean_admissions: DataFrame, patient_overview: DataFrame) -> DataFrame:
+def admissions_by_age_group(admissions: DataFrame, patient_overview: DataFrame) -> DataFrame:
+    """Admissions of known patients, summed per patient and department before the join."""
     groups = patient_overview.select("patient_id", "age_group")
+    per_patient = admissions.groupBy("patient_id", "department").agg(
+        _count().alias("admissions"), F.sum("length_of_stay_days").alias("stay_sum"),
+        F.count("length_of_stay_days").alias("stay_n"))
     return (
-        clean_admissions.select("patient_id", "department", "length_of_stay_days")
-        .join(groups, "patient_id")
+        per_patient.join(groups, "patient_id")
         .groupBy("age_group", "department")
-        .agg(_count().alias("admissions"),
-             F.avg("length_of_stay_days").cast("double").alias("avg_length_of_stay"))
+        .agg(F.sum("admissions").alias("admissions"),
+             F.try_divide(F.sum("stay_sum").cast("double"), F.sum("stay_n")).alias("avg_length_of_stay"))
         .orderBy("age_group", F.asc_nulls_first("department"))
     )
 
 
-def registration_cohort_activity(clean_patients: DataFrame, clean_appointments: DataFrame) -> DataFrame:
-    """Distinct patients of each registration-month cohort completing a visit k months later."""
+def registration_cohort_activity(clean_patients: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Distinct patients of each registration-month cohort completing a visit k months later.
+
+    Visits are reduced to one row per patient and month before they meet the patients.
+    """
     cohorts = clean_patients.where(F.col("registration_date").isNotNull()).select(
         "patient_id", month_start("registration_date").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(_count().alias("cohort_size"))
-    visits = clean_appointments.where(
+    visits = appointments.where(
         (F.col("status") == "Completed") & F.col("appointment_date").isNotNull()
     ).select("patient_id", month_start("appointment_date").alias("visit_month")).distinct()
     months_after = F.months_between("visit_month", "cohort_month").cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import care
+from ..operators import care, cleaning
 from .model import HospitalModel
 from .staging import STAGED_CTES
 
@@ -27,22 +27,27 @@ def conflicting_booking_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of one patient's stays that overlap in time."""
-    return care.overlapping_stays(HospitalModel(spark, folder).clean_admissions)
+    m = HospitalModel(spark, folder)
+    return care.overlapping_stays(m.raw.admissions, m.raw.patients)
 
 
 def readmissions_30d(spark: SparkSession, folder: str) -> DataFrame:
     """Stays starting within 30 days of the same patient's earlier discharge."""
-    return care.readmissions(HospitalModel(spark, folder).clean_admissions, 30)
+    m = HospitalModel(spark, folder)
+    # Looked for among all patients' stays: what is left to test for known patients is small.
+    return cleaning.keep_known_patients(care.readmissions(m.all_admissions, 30), m.raw.patients)
 
 
 def bed_occupancy_daily(spark: SparkSession, folder: str, as_of: str = "2025-01-01") -> DataFrame:
     """Midnight census per day and department, including patients not yet discharged."""
-    return care.bed_occupancy(HospitalModel(spark, folder).clean_admissions, as_of)
+    m = HospitalModel(spark, folder)
+    return care.bed_occupancy(m.raw.admissions, as_of, m.raw.patients)
 
 
 def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's back-to-back stays chained into care episodes."""
-    return care.care_episodes(HospitalModel(spark, folder).clean_admissions)
+    m = HospitalModel(spark, folder)
+    return cleaning.keep_known_patients(care.care_episodes(m.all_admissions), m.raw.patients)
 
 
 # ---------------------------------------------------------------------------

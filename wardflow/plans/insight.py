@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, care, forecast, linkage, noshow
+from ..sources.scratch import Scratch
 from .model import HospitalModel
 from .staging import STAGED_CTES
 
@@ -37,19 +40,25 @@ def patient_record_linkage(spark: SparkSession, folder: str) -> DataFrame:
 def no_show_model(spark: SparkSession, folder: str) -> DataFrame:
     """No-show probabilities for held-out labelled bookings and future bookings."""
     m = HospitalModel(spark, folder)
-    return noshow.no_show_scores(m.clean_appointments, m.clean_patients, m.doctors)
+    patients = Scratch(spark, "no-show").save(m.clean_patients, "patients")
+    return noshow.no_show_scores(m.raw.appointments, patients, m.doctors)
+
+
+def _recent_census(spark: SparkSession, folder: str, as_of: str, days: int) -> DataFrame:
+    """The inpatient census of the last ``days`` days before ``as_of``."""
+    raw = HospitalModel(spark, folder).raw
+    since = (dt.date.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat()
+    return care.inpatient_census(care.inpatient_intervals(raw.admissions, as_of, since, raw.patients))
 
 
 def census_forecast(spark: SparkSession, folder: str, as_of: str = "2025-01-01") -> DataFrame:
     """Daily inpatient census forecast per department for the four weeks after ``as_of``."""
-    census = care.bed_occupancy(HospitalModel(spark, folder).clean_admissions, as_of)
-    return forecast.census_forecast(census, as_of)
+    return forecast.census_forecast(_recent_census(spark, folder, as_of, 8 * 7), as_of)
 
 
 def census_forecast_backtest(spark: SparkSession, folder: str, as_of: str = "2025-01-01") -> DataFrame:
     """Accuracy of the census forecast over the four weeks before ``as_of``, per department."""
-    census = care.bed_occupancy(HospitalModel(spark, folder).clean_admissions, as_of)
-    return forecast.census_forecast_backtest(census, as_of)
+    return forecast.census_forecast_backtest(_recent_census(spark, folder, as_of, 8 * 7 + 28), as_of)
 
 
 # Exact counterparts of the approximate reports, used to check their error.

@@ -17,7 +17,7 @@ from ..sources.tables import SourceTables
 
 
 class HospitalModel:
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str | None = None):
         self.spark = spark
         self.raw = SourceTables(spark, folder, fmt)
 
@@ -51,6 +51,16 @@ class HospitalModel:
     def clean_billing(self) -> DataFrame:
         return cleaning.clean_billing(self.raw.billing, self.raw.patients)
 
+    # Extracts with staged columns but the rows of all patients, for jobs that
+    # leave out unknown patients once rows are summed up per patient.
+    @cached_property
+    def all_admissions(self) -> DataFrame:
+        return cleaning.with_length_of_stay(self.raw.admissions)
+
+    @cached_property
+    def all_billing(self) -> DataFrame:
+        return cleaning.billing_in_cents(self.raw.billing)
+
     # star schema
     @cached_property
     def fact_admissions_billing(self) -> DataFrame:

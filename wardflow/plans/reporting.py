@@ -103,13 +103,14 @@ def unlinked_billing_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_patients_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 patients owing the most over all staged bills."""
-    return reports.top_patients_by_spend(HospitalModel(spark, folder).clean_billing)
+    m = HospitalModel(spark, folder)
+    return reports.top_patients_by_spend(m.all_billing, m.raw.patients)
 
 
 def billing_by_insurance_type(spark: SparkSession, folder: str) -> DataFrame:
     """Staged bills, patients and patient-owed totals per insurance type."""
     m = HospitalModel(spark, folder)
-    return reports.billing_by_insurance_type(m.clean_billing, m.clean_patients)
+    return reports.billing_by_insurance_type(m.all_billing, m.clean_patients)
 
 
 def department_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,8 +128,8 @@ def doctor_workload(spark: SparkSession, folder: str) -> DataFrame:
 def patient_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings, completed visits, admissions and amount owed per staged patient."""
     m = HospitalModel(spark, folder)
-    return reports.patient_activity_summary(m.clean_patients, m.clean_appointments,
-                                            m.clean_admissions, m.clean_billing)
+    return reports.patient_activity_summary(m.clean_patients, m.raw.appointments,
+                                            m.raw.admissions, m.all_billing)
 
 
 def no_show_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,13 +140,13 @@ def no_show_rates(spark: SparkSession, folder: str) -> DataFrame:
 def admissions_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
     """Admissions and mean stay per patient age group and department."""
     m = HospitalModel(spark, folder)
-    return reports.admissions_by_age_group(m.clean_admissions, m.patient_overview)
+    return reports.admissions_by_age_group(m.all_admissions, m.patient_overview)
 
 
 def registration_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Patients of each registration month completing a visit k months later."""
     m = HospitalModel(spark, folder)
-    return reports.registration_cohort_activity(m.clean_patients, m.clean_appointments)
+    return reports.registration_cohort_activity(m.clean_patients, m.raw.appointments)
 
 
 def upcoming_appointments_by_week(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schema import SPECS, TableSpec
 
@@ -61,30 +62,43 @@ def read_parquet_inferred(spark: SparkSession, path: str, spec: TableSpec) -> Da
     ])
 
 
-def read_csv_table(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
-    """Read a CSV extract with a header.
+def read_csv_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The spec's columns of a CSV extract with a header, as text; empty fields are NULL.
 
-    With a spec, every field is read as text and converted with ``try_cast``
-    so that values such as ``34.0`` in an integer column or an unparsable
-    date become NULL instead of failing the job. Only an empty field is
-    NULL; the text ``None`` stays a value. A column of the spec that the file
-    lacks is an error. Without a spec, types are inferred.
+    A column that the file lacks is an error.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    if spec is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.option("nullValue", "").option("emptyValue", "").csv(path)
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("nullValue", "").option("emptyValue", "").csv(path))
     if missing := [f.name for f in spec.schema.fields if f.name not in raw.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    cols = []
-    for f in spec.schema.fields:
-        text = F.col(f"`{f.name}`").cast("string")
-        if f.dataType.typeName() in ("long", "integer"):
-            value = text.try_cast("decimal(38,6)").try_cast(f.dataType)
-        else:
-            value = text.try_cast(f.dataType)
-        cols.append(value.alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*[F.nullif(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in spec.columns])
+
+
+def parsed(name: str, dtype: T.DataType) -> Column:
+    """A text column's values in a type; NULL where they do not fit. Whole numbers may end in ``.0``."""
+    text = F.col(name)
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        number = text.try_cast("decimal(38,6)")
+        return F.when(number == F.floor(number), number.try_cast(dtype))
+    return text.try_cast(dtype)
+
+
+def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read a CSV extract with a header in its declared types.
+
+    Values that do not fit their column's type become NULL instead of failing
+    the job; ``unreadable_values`` lists them. The text ``None`` stays a value.
+    """
+    return read_csv_text(spark, path, spec).select(*[parsed(f.name, f.dataType).alias(f.name) for f in spec.schema.fields])
+
+
+def unreadable_values(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Non-empty values of a CSV extract that do not fit their column: record_id (as text), column_name, value."""
+    found = F.array_compact(F.array(*[
+        F.when(F.col(f.name).isNotNull() & parsed(f.name, f.dataType).isNull(),
+               F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("value")))
+        for f in spec.schema.fields]))
+    return read_csv_text(spark, path, spec).select(F.col(spec.key).alias("record_id"), F.inline(found))
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -102,22 +116,33 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 class SourceTables:
-    """The raw tables of one data folder, read lazily with their declared types."""
+    """The raw tables of one data folder, read lazily with their declared types.
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    Without ``fmt``, a table is read from ``<name>.csv`` if the folder has that
+    and no ``<name>.parquet``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str | None = None):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = {}
 
+    def _has(self, name: str, fmt: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(table_path(self.folder, name, fmt))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
+    def format_of(self, name: str) -> str:
+        return self.fmt or ("csv" if self._has(name, "csv") and not self._has(name, "parquet") else "parquet")
+
     def path(self, name: str) -> str:
-        return table_path(self.folder, name, self.fmt)
+        return table_path(self.folder, name, self.format_of(name))
 
     def table(self, name: str) -> DataFrame:
         """The table as a DataFrame; one relation per table, so files are listed once."""
         if name not in self._frames:
             spec = SPECS[name]
-            if self.fmt == "csv":
+            if self.format_of(name) == "csv":
                 self._frames[name] = read_csv_table(self.spark, self.path(name), spec)
             else:
                 self._frames[name] = read_parquet_table(self.spark, self.path(name), spec)

@@ -57,14 +57,29 @@ class Warehouse:
         """An unused folder for the table's next version; later names sort behind earlier ones."""
         return os.path.join(self.root, namespace, name, f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
+    def stream_version(self, namespace: str, name: str, token: str) -> str:
+        """The version that the stream named by ``token`` appends to: the same folder at every start."""
+        pattern, fs = self._file_system(os.path.join(self.root, namespace, name, f"v-*-{token}"))
+        found = [f.getPath().toString() for f in fs.globStatus(pattern) or []]
+        return found[0] if found else os.path.join(
+            self.root, namespace, name, f"v-{time.time_ns():020d}-{token}")
+
+    def complete(self, namespace: str, name: str, version: str) -> None:
+        """Make a version that a stream has appended to the table's current one."""
+        p, fs = self._file_system(os.path.join(version, "_SUCCESS"))
+        fs.create(p, True).close()
+        self._own[namespace, name] = version
+        self.register(namespace, name)
+
     def _file_system(self, path: str):
         p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _versions(self, namespace: str, name: str) -> list[str]:
-        """Complete versions, oldest first; Spark marks a finished write with a _SUCCESS file."""
+        """Complete versions, the one written to last at the end; a _SUCCESS file marks a finished write."""
         pattern, fs = self._file_system(os.path.join(self.root, namespace, name, "v-*", "_SUCCESS"))
-        return sorted(f.getPath().getParent().toString() for f in fs.globStatus(pattern) or [])
+        found = [(f.getModificationTime(), f.getPath().getParent().toString()) for f in fs.globStatus(pattern) or []]
+        return [path for _, path in sorted(found)]
 
     def exists(self, namespace: str, name: str) -> bool:
         return (namespace, name) in self._own or bool(self._versions(namespace, name))
@@ -138,14 +153,28 @@ class Warehouse:
         return {name: f.result() for name, f in futures}
 
     def write_partitioned(self, df: DataFrame, namespace: str, name: str, partition_by: str) -> int:
-        """Replace a table partitioned by one column; returns the rows written."""
+        """Replace a table partitioned by one column; returns the rows written.
+
+        Rows of a partition are brought together before, so it gets few files;
+        adaptive execution splits a large one.
+        """
         obs = Observation(f"{namespace}.{name}")
         path = self.new_version(namespace, name)
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(partition_by).parquet(path)
+        (df.hint("rebalance", F.col(partition_by)).observe(obs, F.count(F.lit(1)).alias("rows"))
+         .write.partitionBy(partition_by).parquet(path))
         self._own[namespace, name] = path
         self.register(namespace, name)
         return int(obs.get.get("rows", 0))
 
+    def replace_partitions(self, df: DataFrame, namespace: str, name: str, partition_by: str) -> None:
+        """Replace the partitions that ``df`` has rows of and keep the table's others."""
+        if not self.exists(namespace, name):
+            self.write_partitioned(df, namespace, name, partition_by)
+            return
+        (df.hint("rebalance", F.col(partition_by)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(namespace, name)))
+        self.register(namespace, name)
+
     def merge_into(self, namespace: str, name: str, arrived: DataFrame, key: str,
                    partition_by: str) -> int:
         """Upsert arrived rows by key into a partitioned table, rewriting touched partitions only.
@@ -166,7 +195,7 @@ class Warehouse:
         checkpoint_root(self.spark)
         staged = self.read(namespace, name)
         rows = merged_partitions(staged, arrived.select(*staged.columns), key, partition_by)
-        rows = rows.checkpoint(eager=True)
+        rows = rows.hint("rebalance", F.col(partition_by)).checkpoint(eager=True)
         obs = Observation(f"merge {namespace}.{name}")
         (rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")

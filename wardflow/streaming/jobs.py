@@ -23,7 +23,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import folder_token, stable_checkpoint_root
@@ -78,28 +77,24 @@ def _overwrite_sink(path: str):
 def land_raw_stream(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
     """Append each source table's arriving rows to its raw table, exactly once.
 
-    Returns rows landed per table, read back through the sinks' commit logs.
+    Each source folder's stream has a version of the raw table to itself,
+    which becomes the current one when the run ends. Returns rows landed per
+    table, read back through the sinks' commit logs.
     """
     token = stream_token(wh, folder)
     queries = []
+    sinks = {spec.name: wh.stream_version("raw", spec.name, token) for spec in SOURCES}
     for spec in SOURCES:
-        sink = wh.path("raw_stream", os.path.join(token, spec.name))
+        sink = sinks[spec.name]
         q = (stream_table(spark, folder, spec.name).writeStream.format("parquet")
              .option("checkpointLocation", state_dir(spark, token, f"raw_{spec.name}"))
              .trigger(availableNow=True).queryName(f"land_{spec.name}_{token}").start(sink))
         queries.append(q)
     for q in queries:
         run(q)
-    frames = [
-        spark.read.parquet(wh.path("raw_stream", os.path.join(token, s.name)))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(s.name).alias("table_name"), F.col("rows").cast(T.LongType()))
-        for s in SOURCES
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    for name, sink in sinks.items():
+        wh.complete("raw", name, sink)
+    return wh.row_counts([("raw", s.name, s.name) for s in SOURCES], ["table_name", "rows"])
 
 
 def stream_daily_appointments(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
