@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from wardflow.plans import care, insight, logs, quality, reporting, staging
@@ -108,3 +110,31 @@ def test_hot_keys_are_split(spark, skew_settings):
 
     known = cleaning.keep_known_patients(appts, patients)
     assert "skew=true" in _executed_plan(known) and known.count() == n
+
+
+PER_PATIENT = [reporting.billing_by_insurance_type, reporting.admissions_by_age_group, reporting.patient_activity_summary,
+               reporting.top_patients_by_spend, reporting.registration_cohort_activity, care.bed_occupancy_daily,
+               care.care_episodes, care.readmissions_30d, care.overlapping_stays]
+
+
+@pytest.mark.parametrize("job", PER_PATIENT, ids=[j.__name__ for j in PER_PATIENT])
+def test_rows_are_summed_up_before_they_are_dealt_by_patient(spark, sf001, skew_settings, job):
+    """No extract but that of the patients is shuffled by patient as it was read, so one patient can hold many rows."""
+    plan = _executed_plan(job(spark, sf001)).split("== Initial Plan ==")[0].splitlines()
+    dealt = [i for i, line in enumerate(plan) if "Reused" not in line
+             and re.search(r"Exchange hashpartitioning\(patient_id#\d+L, \d+\)", line)]
+    assert dealt
+    for i in dealt:
+        below = next(line for line in plan[i + 1:] if "Aggregate" in line or "Scan parquet" in line)
+        assert "Aggregate" in below or "patients.parquet" in below, below
+
+
+def test_outpatient_bills_meet_the_admissions_as_one_row(spark, skew_settings):
+    from wardflow.operators import reports
+
+    # Made-up bills: a third have no admission.
+    bills = spark.range(30_000).selectExpr("id AS bill_id", "if(id % 3 = 0, NULL, id) AS admission_id",
+                                           "CAST(1 AS DECIMAL(10,2)) AS total_bill")
+    found = reports.unlinked_billing_summary(bills, spark.range(100).selectExpr("id AS admission_id"))
+    assert [(r.reason, r.bills) for r in found.collect()] == [
+        ("linked", 66), ("outpatient", 10_000), ("unknown_admission", 19_934)]
