@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wardflow.config import WAREHOUSE_CONF
 from wardflow.plans import reporting, stages, staging
-from wardflow.sources.tables import SourceTables
+from wardflow.schema import ADMISSIONS, PATIENTS
+from wardflow.sources.tables import SourceTables, delivery_schema
 from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming import jobs
 
@@ -162,6 +164,35 @@ def test_streams_equal_batch_and_survive_restarts(spark, wh, sf001):
     assert spark_rows(jobs.stream_daily_appointments(spark, arriving, wh)) == spark_rows(daily)
 
 
+def test_ward_census_follows_late_repeated_and_corrected_records(spark, wh):
+    # Made-up stays; each list of deliveries arrives as a file of its own, the later one first.
+    folder = tempfile.mkdtemp(prefix="wardflow-ward-")
+    day, at = dt.date(2025, 1, 1), dt.datetime(2025, 1, 2, 8)
+
+    def write(name, rows, schema, mode="overwrite"):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).parquet(os.path.join(folder, f"{name}.parquet"))
+
+    write("patients", [(p, None, None, None, None, None, None) for p in (1, 2, 3)], PATIENTS.schema)
+    write("patients_deliveries", [(4, None, None, None, None, None, None, at)], delivery_schema(PATIENTS))
+    write("admissions", [
+        (1, 1, "Oncology", day, None), (2, 2, "Oncology", day, None), (3, 3, None, day, None),
+        (4, 4, "Oncology", dt.date(2024, 5, 1), None), (5, 99, "Oncology", day, None), (6, 1, "Oncology", None, None),
+        (7, 3, "Surgery", day, None), (7, 2, "Emergency", day, None)], ADMISSIONS.schema)
+    batches = [
+        [(1, 1, "Oncology", day, day, at + dt.timedelta(hours=2)), (8, 1, "Surgery", day, None, at)],
+        [(1, 1, "Oncology", day, None, at), (2, 2, "Surgery", day, None, at), (2, 2, "Neurology", day, None, at),
+         (8, 1, "Surgery", day, None, at), (3, 3, None, dt.date(2024, 12, 1), None, at)]]
+    seen = []
+    for rows in batches:
+        write("admissions_deliveries", rows, delivery_schema(ADMISSIONS), "append")
+        seen.append({r.department: (r.inpatients, r.longest_since)
+                     for r in jobs.stream_ward_census(spark, folder, wh).collect()})
+    old = dt.date(2024, 5, 1)
+    assert seen[0] == {"Oncology": (2, old), None: (1, day), "Emergency": (1, day), "Surgery": (1, day)}
+    assert seen[1] == {"Oncology": (1, old), None: (1, dt.date(2024, 12, 1)), "Emergency": (1, day),
+                       "Surgery": (1, day), "Neurology": (1, day)}
+
+
 def test_create_warehouse_is_idempotent_and_typed(spark, wh):
     stages.create_warehouse(wh)
     stages.create_warehouse(wh)

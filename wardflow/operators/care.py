@@ -258,6 +258,13 @@ def inpatient_census(intervals: DataFrame) -> DataFrame:
         "census_date", "department", F.col("inpatients").cast("bigint").alias("inpatients"))
 
 
+def ward_census(admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """Known patients' stays without a discharge, per department: department, inpatients, longest_since."""
+    stays = admissions.where(F.col("admission_date").isNotNull() & F.col("discharge_date").isNull())
+    return keep_known_patients(stays, patients).groupBy("department").agg(
+        F.count(F.lit(1)).alias("inpatients"), F.min("admission_date").alias("longest_since"))
+
+
 def bed_occupancy(admissions: DataFrame, as_of: str = "2025-01-01", patients: DataFrame | None = None) -> DataFrame:
     """Midnight census per day and department, open stays counted up to ``as_of``."""
     intervals = inpatient_intervals(admissions, as_of, patients=patients)

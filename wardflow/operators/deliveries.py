@@ -83,6 +83,22 @@ def with_deliveries(source: DataFrame, delivered: DataFrame, spec: TableSpec) ->
     return source.join(newest.select(spec.key), spec.key, "left_anti").select(*spec.columns).unionByName(newest)
 
 
+def current_versions(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """The latest version of every key, as one aggregate, so that it also runs over a stream.
+
+    ``records`` has the table's columns and ``delivered_at``, NULL for rows older
+    than any delivery. Ties are settled as in ``with_deliveries``. The order and
+    number in which records come don't matter.
+    """
+    age = F.lit("9999-12-31").cast("timestamp_ntz") - F.col("delivered_at")
+    others = [c for c in spec.columns if c != spec.key]
+    order = [F.col("delivered_at").isNull().alias("undelivered"), age.alias("age")]
+    for c in others:
+        order += [F.col(c).isNull().alias(f"no_{c}"), F.col(c)]
+    return records.groupBy(spec.key).agg(F.min(F.struct(*order)).alias("version")).select(
+        spec.key, *[F.col(f"version.{c}").alias(c) for c in others])
+
+
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: rows after, and how many of them are new and how many from before are gone (repeats count)."""
     counted = after.withColumn("now", F.lit(1)).withColumn("then", F.lit(0)).unionByName(

@@ -6,12 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import folder_token
 from ..operators import deliveries, release
 from ..schema import SOURCES
-from ..sources.tables import SourceTables, table_path
+from ..sources.tables import SourceTables, delivery_schema, table_path
 from ..sources.warehouse import Warehouse
 from .model import HospitalModel
 from .stages import PROCESSED_SETS, transform
@@ -19,8 +18,7 @@ from .stages import PROCESSED_SETS, transform
 
 def _delivered(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The deliveries of each source table, from ``<table>_deliveries``."""
-    arrival = T.StructField("delivered_at", T.TimestampNTZType())
-    return {s.name: spark.read.schema(T.StructType([*s.schema.fields, arrival])).parquet(
+    return {s.name: spark.read.schema(delivery_schema(s)).parquet(
         table_path(folder, f"{s.name}_deliveries")) for s in SOURCES}
 
 

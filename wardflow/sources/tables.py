@@ -21,6 +21,11 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{name}.{fmt}")
 
 
+def delivery_schema(spec: TableSpec) -> T.StructType:
+    """The columns of a table's deliveries: its own and ``delivered_at``."""
+    return T.StructType([*spec.schema.fields, T.StructField("delivered_at", T.TimestampNTZType())])
+
+
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the spec's columns in order, cast to the declared types."""
     have = set(df.columns)

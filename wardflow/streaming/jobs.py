@@ -24,22 +24,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..config import folder_token, stable_checkpoint_root
-from ..operators import cleaning
-from ..schema import SOURCES, SPECS
-from ..sources.tables import SourceTables, table_path
+from ..operators import care, cleaning, deliveries
+from ..schema import ADMISSIONS, PATIENTS, SOURCES, SPECS
+from ..sources.tables import SourceTables, delivery_schema, table_path
 from ..sources.warehouse import Warehouse
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A source table as a stream of arriving rows, typed by its spec.
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                 schema: StructType | None = None) -> DataFrame:
+    """A source table as a stream of arriving rows, typed by its spec or the given schema.
 
     The table may be one Parquet file or a folder of files; new files
     dropped into the folder are picked up by later micro-batches.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SPECS[name].schema)
+    reader = spark.readStream.schema(schema or SPECS[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
@@ -142,6 +144,33 @@ def stream_billing_by_department(spark: SparkSession, folder: str, wh: Warehouse
     ).orderBy("department")
 
 
+def stream_ward_census(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    """Patients now in hospital per department, kept current as admissions, discharges and corrections arrive.
+
+    The state holds the current version of every admission, so a record that
+    comes late, twice or out of order changes nothing it should not. Each
+    micro-batch counts the open stays among all current versions anew: a
+    discharge needs no entry to take back, at the price of one pass over the
+    state per batch.
+    """
+    token = stream_token(wh, folder)
+    sink = wh.path("streams", os.path.join(token, "ward_census"))
+    known = SourceTables(spark, folder).patients.select("patient_id").unionByName(
+        spark.read.schema(delivery_schema(PATIENTS)).parquet(table_path(folder, "patients_deliveries")).select("patient_id"))
+    first = stream_table(spark, folder, "admissions").withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+    later = stream_table(spark, folder, "admissions_deliveries", schema=delivery_schema(ADMISSIONS))
+
+    def write(versions: DataFrame, _batch_id: int) -> None:
+        care.ward_census(versions, known).coalesce(1).write.mode("overwrite").parquet(sink)
+
+    q = (deliveries.current_versions(first.unionByName(later), ADMISSIONS)
+         .writeStream.outputMode("complete").foreachBatch(write)
+         .option("checkpointLocation", state_dir(spark, token, "ward_census"))
+         .trigger(availableNow=True).start())
+    run(q)
+    return spark.read.parquet(sink).orderBy(F.asc_nulls_first("department"))
+
+
 # Jobs over a source folder.
 
 
@@ -160,6 +189,9 @@ def billing_stream_department_totals(spark: SparkSession, folder: str) -> DataFr
     return stream_billing_by_department(spark, folder, Warehouse.for_session(spark))
 
 
+def live_ward_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients now in hospital per department, from admissions and their deliveries as a stream."""
+    return stream_ward_census(spark, folder, Warehouse.for_session(spark))
 
 # The landing report stated in SQL over the source tables.
 RAW_STREAM_INGEST_SQL = " UNION ALL ".join(
