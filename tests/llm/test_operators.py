@@ -82,6 +82,12 @@ def test_near_duplicates_keep_one_of_each_group(docs, empty):
     assert simhash.drop_near_duplicates(empty).count() == 0
 
 
+def test_texts_under_one_id_are_judged_apart(spark):
+    rows = [(1, made_up(60, 1), "kept"), (5, made_up(60, 1), "a copy"), (5, made_up(60, 2), "kept"), (5, made_up(60, 2), "kept")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, text_key string"))
+    assert sorted((r.doc_id, r.text_key) for r in kept.collect()) == [(1, "kept"), (5, "kept")]
+
+
 def test_word_pieces_hold_every_run_once():
     text = made_up(500, 5).encode()
     runs = [tuple(w[i:i + 3]) for w in word_pieces(text, 2, 64) for i in range(len(w) - 2)]
@@ -133,6 +139,9 @@ def test_mix_meets_its_targets(docs, empty):
     assert sum({r.source: r.target for r in plan}.values()) == pytest.approx(sum(r.size for r in plan))
     mixed = curriculum.mix_documents(docs, word_count(F.col("text")), curriculum.tapering_schedule())
     assert mixed.columns == docs.columns and mixed.count() > 0
+    clashing = curriculum.mix_documents(docs.withColumn("mix_key", F.lit("own")), word_count(F.col("text")),
+                                        curriculum.tapering_schedule())
+    assert {r.mix_key for r in clashing.collect()} == {"own"} and clashing.count() == mixed.count()
     assert curriculum.mix_documents(empty, word_count(F.col("text")), curriculum.tapering_schedule()).count() == 0
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..sources.scratch import Scratch
 from .prefix import running_totals
+from .text import free_name
 
 # A source's documents are dealt into so many blocks per shuffle partition.
 BLOCKS = 4
@@ -129,14 +130,15 @@ def mix_documents(docs: DataFrame, words: Column, schedule_of, most_passes: int
     half of it is taken. Documents without words are in once, at the start.
     Repeated rows are planned as one and stay together.
     """
-    keyed = docs.withColumn("mix_key", F.xxhash64("doc_id", "source", "text"))
-    rows = keyed.select("mix_key", "source", words.alias("size")).groupBy("mix_key", "source").agg(
+    key, position = free_name(docs, "mix_key"), free_name(docs, "mix_position")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "source", "text"))
+    rows = keyed.select(F.col(key).alias("doc_id"), "source", words.alias("size")).groupBy("doc_id", "source").agg(
         F.sum("size").alias("size"))
-    plan = plan_mix(rows.withColumnRenamed("mix_key", "doc_id"), schedule_of, most_passes)
+    plan = plan_mix(rows, schedule_of, most_passes)
     part = F.col("taken") % F.nullif(F.col("size"), F.lit(0))
     times = F.when(F.col("size") == 0, F.array(F.lit(0.0))).when(
         (part > 0) & (2 * part < F.col("size")), F.slice("positions", 1, F.size("positions") - 1)).otherwise(
         F.col("positions"))
-    placed = plan.select(F.col("doc_id").alias("mix_key"), F.explode(times).alias("mix_position"))
-    return keyed.join(placed, "mix_key").orderBy("mix_position", "mix_key").select(
+    placed = plan.select(F.col("doc_id").alias(key), F.explode(times).alias(position))
+    return keyed.join(placed, key).orderBy(position, key).select(
         *[F.col(f"`{c}`") for c in docs.columns])

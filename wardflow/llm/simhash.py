@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sources.scratch import Scratch
-from .text import in_steps, word_pieces
+from .text import free_name, in_steps, word_pieces
 
 SEED = 42
 BITS = 64
@@ -50,15 +50,17 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fp) of every document, fp being the fingerprint's bits as a signed long."""
+    """(doc_id, text_key, fp) of every document: a hash of its text, and the fingerprint's bits as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches, "text"):
             found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(found.view(np.int64))],
+                names=["doc_id", "text_key", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
-                       ).mapInArrow(run, "doc_id long, fp long")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
+                       text.alias("text")).mapInArrow(run, "doc_id long, text_key long, fp long")
 
 
 def _keys(distance: int):
@@ -139,9 +141,9 @@ def fingerprint_links(prints: DataFrame, distance: int = 3, tile: int = TILE) ->
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked within ``distance`` bits.
 
-    Returns one row per row of ``docs`` (doc_id, text): doc_id, fp,
-    fingerprint (16 hexadecimal digits) and component_id, the smallest doc_id
-    of the group. NULL and empty texts have fingerprint zero and are linked
+    Returns one row per row of ``docs`` (doc_id, text): doc_id, text_key (a
+    hash of the text), fp, fingerprint (16 hexadecimal digits) and
+    component_id, the smallest doc_id of the group. NULL and empty texts have fingerprint zero and are linked
     like any other; a row without doc_id gets its group's id but never names
     one. Repeated rows are returned as often as they come. Other columns are
     ignored.
@@ -155,15 +157,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
         "component", F.coalesce("component", "fp"))
     named = member.join(member.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
     return prints.join(named.select("fp", "component_id"), "fp").select(
-        "doc_id", "fp", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", "text_key", "fp", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Keep the document with the smallest doc_id of each group; all columns stay.
 
-    Of repeated rows with one doc_id and text, one stays. Documents without
-    a doc_id cannot stand for a group; they stay, one per text.
+    Of repeated rows with one doc_id and text, one stays. Rows with one doc_id
+    and different texts are judged each by its own text. Documents without a
+    doc_id cannot stand for a group; they stay, one per text.
     """
+    key = free_name(docs, "text_key")
     found = near_duplicates(docs, shingle, distance)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id", F.col("text_key").alias(key))
+    return docs.withColumn(key, F.xxhash64(F.col("text").cast("string"))).join(
+        dropped, ["doc_id", key], "left_anti").dropDuplicates(["doc_id", key, "text"]).drop(key)
