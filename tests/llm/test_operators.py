@@ -188,6 +188,21 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, docs, empty):
     assert decontamination.drop_leaked(empty, benchmark).columns == empty.columns
 
 
+def test_a_large_benchmark_loses_no_copies(spark):
+    # Made-up items, each in one document: word for word, or with every sixth word changed.
+    items = [(i, made_up(15 + i % 45, 10_000 + i)) for i in range(2000)]
+    rows = []
+    for i, text in items[::4]:
+        changed = " ".join("other" if n % 6 == 5 else w for n, w in enumerate(text.split()))
+        rows.append((i, f"{made_up(i % 70, i)} {text if i % 8 else changed} {made_up(60, -i)}"))
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    exact = {r.doc_id for r in found if r.doc_id == r.item_id and r.overlap == 1}
+    near = {r.doc_id for r in found if r.doc_id == r.item_id} - exact
+    assert exact == {i for i, _ in rows if i % 8}
+    assert len(near) >= 0.9 * len(rows) / 2
+
+
 def test_archives_round_trip(spark, scratch_dir):
     # Made-up pages: NULL, empty, with lines like those of an archive, and one long line.
     html = [None, "", "short", "WARC/1.1\r\n\r\n0\r\n\r\n" * 20, "é" * 200_000, "é" * 200_000, "a\n" * 90, "a\n" * 90]

@@ -1,13 +1,17 @@
 """Find documents that hold benchmark items, paraphrased ones included.
 
-Latent semantic retrieval proposes, exact checks decide:
+Latent semantic retrieval and a search for exact copies propose, exact checks decide:
 
 1. Document frequencies of the benchmark's words over all documents give
    the TF-IDF weights.
-2. A randomised SVD (Halko, Martinsson and Tropp, 2011) of the benchmark's
-   passages, computed where the passages lie, gives a latent space.
+2. The benchmark's passages are dealt into groups. A randomised SVD (Halko,
+   Martinsson and Tropp, 2011) of each group, computed where the passages
+   lie, gives a latent space with room for all its passages, so that a
+   large benchmark is searched as closely as a small one.
 3. Every passage of every document is compared with all items by cosine.
-4. Candidates stay if the longest common subsequence with the item covers
+4. Wherever an item's rarest word occurs, the words around it are compared
+   with the item, so that no exact copy depends on a cosine.
+5. Candidates stay if the longest common subsequence with the item covers
    enough of it, or, for paraphrases, less of it together with the answer.
 
 All that is sent to the executors grows with the benchmark, not with the
@@ -22,11 +26,12 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Passages are so many words long and start at every half of that.
 PASSAGE = 64
+# Directions of a latent space, and the most passages that share one.
 RANK = 256
 # Cosine from which an item is checked word by word.
 CANDIDATE = 0.45
@@ -112,30 +117,71 @@ def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, see
     return basis @ vectors[:, np.argsort(-values)[:rank]]
 
 
-class LeakFinder:
-    """The searchable benchmark: latent word vectors, item vectors and the items' words."""
+class PassageGroup:
+    """Passages of items, given by word numbers, and the latent space they share."""
 
-    def __init__(self, items: list[tuple[int, list[bytes], list[bytes]]], vocabulary: dict[bytes, int],
-                 space: np.ndarray, weights: np.ndarray):
+    def __init__(self, spark: SparkSession, passages: list[np.ndarray], weights: np.ndarray):
+        words = np.unique(np.concatenate(passages))
+        # Words of the group are numbered from 1; 0 stands for all others.
+        self.numbers = np.zeros(len(weights), np.int32)
+        self.numbers[words] = np.arange(1, len(words) + 1)
+        own = np.concatenate([[0.0], weights[words]])
+        space = latent_space(spark.createDataFrame(
+            [(self.numbers[p].tolist(),) for p in passages], "words array<long>"), own)
         # A word's weighted latent vector, and last its squared weight, which adds up to a passage's length.
+        self.vectors = np.hstack([space * own[:, None], own[:, None] ** 2]).astype(np.float32)
+        self.queries = self._directions(np.array([self.vectors[self.numbers[p]].sum(axis=0) for p in passages])).T
+
+    @staticmethod
+    def _directions(sums: np.ndarray) -> np.ndarray:
+        """Latent vectors over the length of the whole TF-IDF vectors, so that what the space leaves out counts."""
+        return sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1e-9))
+
+    def cosines(self, ids: np.ndarray) -> np.ndarray:
+        """Cosine of every passage of a text with every passage of the group."""
+        half = PASSAGE // 2
+        ids = self.numbers[ids]
+        known = np.flatnonzero(ids)
+        blocks = np.zeros((len(ids) // half + 2, self.vectors.shape[1]), np.float32)
+        if len(known):
+            block, first = np.unique(known // half, return_index=True)
+            blocks[block] = np.add.reduceat(self.vectors[ids[known]], first, axis=0)
+        return self._directions(blocks[:-1] + blocks[1:]) @ self.queries
+
+
+class LeakFinder:
+    """The searchable benchmark: groups of passages, and the items' words."""
+
+    def __init__(self, spark: SparkSession, items: list[tuple[int, list[bytes], list[bytes]]],
+                 vocabulary: dict[bytes, int], weights: np.ndarray):
         self.vocabulary = vocabulary
-        self.vectors = np.hstack([space * weights[:, None], weights[:, None] ** 2]).astype(np.float32)
-        self.items, owners, rows = [], [], []
+        self.items, self.owners, passages = [], [], []
+        # Per word: the items whose rarest word it is, with its place and the item's first passage.
+        self.rarest: dict[int, list[tuple[list[bytes], int, int]]] = {}
         for at, (item_id, words, answer) in enumerate(items):
             masks: dict[bytes, int] = {}
             for i, word in enumerate(words):
                 masks[word] = masks.get(word, 0) | 1 << i
             self.items.append((item_id, masks, len(words), b" %b " % b" ".join(answer) if answer else b""))
+            ids = np.array([vocabulary[w] for w in words], np.int64)
+            place = int(np.argmax(weights[ids]))
+            self.rarest.setdefault(int(ids[place]), []).append((words, place, len(passages)))
             for start in range(0, max(1, len(words) - PASSAGE // 2), PASSAGE):
-                owners.append(at)
-                rows.append(self.vectors[[vocabulary[w] for w in words[start:start + PASSAGE]]].sum(axis=0))
-        self.owners = np.array(owners, np.int64)
-        self.queries = self._directions(np.array(rows, np.float32).reshape(len(rows), self.vectors.shape[1])).T
-
-    @staticmethod
-    def _directions(sums: np.ndarray) -> np.ndarray:
-        """Latent vectors over the length of the whole TF-IDF vectors, so that what the space leaves out counts."""
-        return sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1e-9))
+                self.owners.append(at)
+                passages.append(ids[start:start + PASSAGE])
+        self.is_rarest = np.zeros(len(weights), bool)
+        self.is_rarest[list(self.rarest)] = True
+        self.groups = [PassageGroup(spark, passages[i:i + RANK], weights) for i in range(0, len(passages), RANK)]
+
+    def _copies(self, words: list[bytes], ids: np.ndarray) -> set[tuple[int, int]]:
+        """Passages of a text in which an exact copy of an item starts, each with the item's first passage."""
+        found = set()
+        for at in np.flatnonzero(self.is_rarest[ids]).tolist():
+            for item, place, query in self.rarest[int(ids[at])]:
+                start = at - place
+                if start >= 0 and words[start:start + len(item)] == item:
+                    found.add((start // (PASSAGE // 2), query))
+        return found
 
     def leaks(self, text: str | None) -> list[dict]:
         """The items that a whole text holds, each with the values of its best passage."""
@@ -144,35 +190,36 @@ class LeakFinder:
             return []
         half = PASSAGE // 2
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
-        known = np.flatnonzero(ids)
-        if not len(known):
+        if not ids.any():
             return []
-        blocks = np.zeros((len(words) // half + 2, self.vectors.shape[1]), np.float32)
-        block, first = np.unique(known // half, return_index=True)
-        blocks[block] = np.add.reduceat(self.vectors[ids[known]], first, axis=0)
-        passages = blocks[:-1] + blocks[1:]
-        cosines = self._directions(passages) @ self.queries
+        copies = self._copies(words, ids)
         best: dict[int, dict] = {}
-        for passage, query in np.argwhere(cosines >= CANDIDATE):
-            item_id, masks, length, answer = self.items[self.owners[query]]
-            around = words[max(0, passage * half - length):passage * half + PASSAGE + length]
-            present = 0  # no subsequence is longer than the item's words that occur at all
-            for word in masks.keys() & set(around):
-                present |= masks[word]
-            if present.bit_count() < PARAPHRASED * length:
-                continue
-            overlap = common_words_in_order(masks, length, around) / length
-            if overlap < PARAPHRASED or overlap <= best.get(item_id, {"overlap": 0})["overlap"]:
-                continue
-            answered = bool(answer) and answer in b" %b " % b" ".join(around)
-            if overlap >= COPIED or answered:
-                best[item_id] = {"item_id": item_id, "similarity": min(1.0, float(cosines[passage, query])),
-                                 "overlap": overlap, "answer_found": answered}
+        for k, group in enumerate(self.groups):
+            cosines = group.cosines(ids)
+            near = cosines >= CANDIDATE
+            for passage, query in copies:
+                if query // RANK == k:
+                    near[passage, query % RANK] = True
+            for passage, query in np.argwhere(near):
+                item_id, masks, length, answer = self.items[self.owners[k * RANK + query]]
+                around = words[max(0, passage * half - length):passage * half + PASSAGE + length]
+                present = 0  # no subsequence is longer than the item's words that occur at all
+                for word in masks.keys() & set(around):
+                    present |= masks[word]
+                if present.bit_count() < PARAPHRASED * length:
+                    continue
+                overlap = common_words_in_order(masks, length, around) / length
+                if overlap < PARAPHRASED or overlap <= best.get(item_id, {"overlap": 0})["overlap"]:
+                    continue
+                answered = bool(answer) and answer in b" %b " % b" ".join(around)
+                if overlap >= COPIED or answered:
+                    best[item_id] = {"item_id": item_id, "similarity": min(1.0, float(cosines[passage, query])),
+                                     "overlap": overlap, "answer_found": answered}
         return list(best.values())
 
 
 def prepare(docs: DataFrame, benchmark: DataFrame) -> LeakFinder:
-    """Weigh the benchmark's words over all documents and fit the latent space.
+    """Weigh the benchmark's words over all documents and fit the latent spaces.
 
     ``benchmark`` has item_id, text and, if known, answer. Items without an
     id or with under ``LEAST_WORDS`` words are not searched for. The
@@ -187,15 +234,11 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> LeakFinder:
             items.append((row[0], words, plain_words(row[2]) or words[-ANSWER_WORDS:]))
     vocabulary = {w: i for i, w in enumerate(sorted({w for _, words, _ in items for w in words}), 1)}
     if not items:
-        return LeakFinder([], {}, np.zeros((1, 1)), np.zeros(1))
+        return LeakFinder(docs.sparkSession, [], {}, np.zeros(1))
     counts = document_frequencies(docs, vocabulary)
     weights = np.log((1 + counts[0]) / (1 + counts)) + 0.1
     weights[0] = 0.0
-    passages = docs.sparkSession.createDataFrame(
-        [([vocabulary[w] for w in words[i:i + PASSAGE]],) for _, words, _ in items
-         for i in range(0, len(words), PASSAGE)], "words array<long>")
-    space = latent_space(passages, weights)
-    return LeakFinder(items, vocabulary, space, weights)
+    return LeakFinder(docs.sparkSession, items, vocabulary, weights)
 
 
 def find_leaks(docs: DataFrame, finder: LeakFinder) -> DataFrame:
