@@ -203,6 +203,16 @@ def test_a_large_benchmark_loses_no_copies(spark):
     assert len(near) >= 0.9 * len(rows) / 2
 
 
+def test_short_items_are_found_word_for_word(spark):
+    # Made-up questions of under eight words.
+    items = [(1, "Who built the ninth lighthouse?"), (2, "Zanzibar"), (3, "?!"), (4, made_up(30, 1))]
+    rows = [(10, f"{made_up(80, 2)} who built the ninth lighthouse {made_up(9, 3)}"), (11, "who built the lighthouse, the ninth"),
+            (12, "to zanzibar"), (13, "ninth lighthouse"), (14, "Who built the ninth lighthouse")]
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(10, 1), (12, 2), (14, 1)}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     # Made-up pages: NULL, empty, with lines like those of an archive, and one long line.
     html = [None, "", "short", "WARC/1.1\r\n\r\n0\r\n\r\n" * 20, "é" * 200_000, "é" * 200_000, "a\n" * 90, "a\n" * 90]

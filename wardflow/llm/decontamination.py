@@ -40,7 +40,7 @@ COPIED = 0.75
 PARAPHRASED = 0.5
 # Without an answer column, an item's last words stand for its answer.
 ANSWER_WORDS = 5
-# Items of fewer words occur by chance and are not searched for.
+# Parts of shorter items occur by chance, so that only all their words in order make a leak.
 LEAST_WORDS = 8
 
 _BLANKS = bytes(32 if chr(i) in "\t\n\r\x0b\x0c!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else i for i in range(256))
@@ -169,6 +169,7 @@ class LeakFinder:
             for start in range(0, max(1, len(words) - PASSAGE // 2), PASSAGE):
                 self.owners.append(at)
                 passages.append(ids[start:start + PASSAGE])
+        self.short = np.array([self.items[at][2] < LEAST_WORDS for at in self.owners], bool)
         self.is_rarest = np.zeros(len(weights), bool)
         self.is_rarest[list(self.rarest)] = True
         self.groups = [PassageGroup(spark, passages[i:i + RANK], weights) for i in range(0, len(passages), RANK)]
@@ -197,6 +198,7 @@ class LeakFinder:
         for k, group in enumerate(self.groups):
             cosines = group.cosines(ids)
             near = cosines >= CANDIDATE
+            near[:, self.short[k * RANK:(k + 1) * RANK]] = False
             for passage, query in copies:
                 if query // RANK == k:
                     near[passage, query % RANK] = True
@@ -222,15 +224,16 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> LeakFinder:
     """Weigh the benchmark's words over all documents and fit the latent spaces.
 
     ``benchmark`` has item_id, text and, if known, answer. Items without an
-    id or with under ``LEAST_WORDS`` words are not searched for. The
-    benchmark's texts are held in memory.
+    id or without words are not searched for. Those of under ``LEAST_WORDS``
+    words are found as exact copies only; an item of one word is found
+    wherever that word occurs. The benchmark's texts are held in memory.
     """
     answers = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = []
     for row in benchmark.where(F.col("item_id").isNotNull()).select(
             F.col("item_id").cast("long"), "text", answers.cast("string")).distinct().orderBy("item_id", "text").collect():
         words = plain_words(row[1])
-        if len(words) >= LEAST_WORDS:
+        if words:
             items.append((row[0], words, plain_words(row[2]) or words[-ANSWER_WORDS:]))
     vocabulary = {w: i for i, w in enumerate(sorted({w for _, words, _ in items for w in words}), 1)}
     if not items:
