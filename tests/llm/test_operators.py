@@ -127,6 +127,18 @@ def test_quality_counts_match_a_plain_count(spark, docs, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_quality_thresholds_follow_the_source(spark):
+    # Made-up texts: one source has many symbols, the other none; each gets the same text with a few.
+    rows = [(i, made_up(150 + i % 90, i).replace(" w1", " #w1" if i % 2 else " w1"), "en", "code" if i % 2 else "news")
+            for i in range(1200)]
+    few = " ".join("#" * (n < 16) + w for n, w in enumerate(made_up(200, -1).split()))
+    rows += [(2000, few, "en", "code"), (2001, few, "en", "news")]
+    found = {r.doc_id: r.kept for r in quality.judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert found[2000] and not found[2001]
+    assert all(found[i] for i in range(1200))
+
+
 def test_mix_meets_its_targets(docs, empty):
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     plan = curriculum.plan_mix(rows, curriculum.tapering_schedule()).collect()

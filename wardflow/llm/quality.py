@@ -21,11 +21,14 @@ from .text import WORD, words_of
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
-# Measures that mark poor text when they are high, each with the least value that can count as high.
-MEASURES = {"symbol_share": 0.1, "line_share": 0.4, "repeat_share": 0.2, "word_length": 7.0}
+# Measures that mark poor text when they are high: the count, what it is divided by, and how much of it a text of
+# usual size may have by chance. The last keeps clean texts where nearly all others have the same value, mostly 0.
+MEASURES = {"symbol_share": ("n_symbols", "n_words", 2), "line_share": ("n_dup_lines", "n_lines", 2),
+            "repeat_share": ("n_repeat_words", "n_words", 4 * WINDOW), "word_length": ("word_chars", "n_words", 100)}
+SIZES = ("n_words", "n_lines")
 # A group needs so many documents for thresholds of its own.
 LEAST_GROUP = 200
-# A threshold lies so many interquartile ranges above the third quartile.
+# A threshold lies so many interquartile ranges above the third quartile, or what may occur by chance if that is more.
 REACH = 3.0
 
 
@@ -66,44 +69,45 @@ def document_counts(docs: DataFrame) -> DataFrame:
 
 
 def _measures() -> dict[str, Column]:
-    parts = {"symbol_share": ("n_symbols", "n_words"), "line_share": ("n_dup_lines", "n_lines"),
-             "repeat_share": ("n_repeat_words", "n_words"), "word_length": ("word_chars", "n_words")}
-    return {name: F.coalesce(F.try_divide(*parts[name]), F.lit(0.0)) for name in MEASURES}
+    return {name: F.coalesce(F.try_divide(part, whole), F.lit(0.0)) for name, (part, whole, _) in MEASURES.items()}
 
 
 def measure_sketches(counts: DataFrame) -> DataFrame:
-    """One quantile sketch per measure for every language and source, with the number of documents.
+    """Quantile sketches of measures and sizes for every language and source, with the number of documents.
 
     The sketches of several deliveries merge with ``kll_merge_agg_double``.
     """
     return counts.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[
-        F.kll_sketch_agg_double(m).alias(name) for name, m in _measures().items()])
+        F.kll_sketch_agg_double(m).alias(name) for name, m in _measures().items()], *[
+        F.kll_sketch_agg_double(F.col(size).cast("double")).alias(size) for size in SIZES])
 
 
-def _thresholds(name_as: str) -> Column:
+def _thresholds(name_as: str, least: int = LEAST_GROUP) -> Column:
     def high(name: str) -> Column:
+        _, whole, chance = MEASURES[name]
         quartile = F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.25), F.lit(0.75)))
-        return F.greatest(F.lit(MEASURES[name]), quartile[1] + REACH * (quartile[1] - quartile[0]))
+        size = F.greatest(F.lit(1.0), F.kll_sketch_get_quantile_double(whole, F.lit(0.25)))
+        return quartile[1] + F.greatest(REACH * (quartile[1] - quartile[0]), chance / size)
 
-    return F.when(F.col("n") >= LEAST_GROUP, F.struct(*[high(m).alias(m) for m in MEASURES])).alias(name_as)
+    return F.when(F.col("n") >= least, F.struct(*[high(m).alias(m) for m in MEASURES])).alias(name_as)
 
 
 def group_thresholds(sketches: DataFrame) -> DataFrame:
     """The highest usual value of each measure per language and source.
 
-    Small groups take the thresholds of their language, small languages those
-    of all documents, and a small corpus the least values of ``MEASURES``.
+    Small groups take the thresholds of their language, and small languages
+    those of all documents.
     """
     def merged(*by: str) -> DataFrame:
-        return sketches.groupBy(*by).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
+        return sketches.groupBy(*by).agg(F.sum("n").alias("n"), *[
+            F.kll_merge_agg_double(m).alias(m) for m in (*MEASURES, *SIZES)])
 
     own = sketches.select("lang", "source", _thresholds("own"))
     language = merged("lang").select(F.col("lang").alias("of_lang"), _thresholds("language"))
-    everything = merged().select(_thresholds("everything"))
-    least = F.struct(*[F.lit(v).alias(k) for k, v in MEASURES.items()])
+    everything = merged().select(_thresholds("everything", 1))
     return own.join(language, F.col("lang").eqNullSafe(F.col("of_lang")), "left").join(
         F.broadcast(everything), F.lit(True), "left").select(
-        "lang", "source", F.coalesce("own", "language", "everything", least).alias("high"))
+        "lang", "source", F.coalesce("own", "language", "everything").alias("high"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
