@@ -139,6 +139,17 @@ def test_quality_thresholds_follow_the_source(spark):
     assert all(found[i] for i in range(1200))
 
 
+def test_quality_thresholds_do_not_jump_at_a_group_size(spark):
+    sizes = {"a": (199, 4), "b": (200, 4), "c": (900, 6)}
+    counts = spark.createDataFrame(
+        [("en", source, 0, 100, 0, 5, 0, 100 * length) for source, (n, length) in sizes.items() for _ in range(n)],
+        "lang string, source string, n_symbols long, n_words long, n_dup_lines long, n_lines long, "
+        "n_repeat_words long, word_chars long")
+    high = {r.source: r.high.word_length for r in quality.group_thresholds(quality.measure_sketches(counts)).collect()}
+    # The source's own threshold is 5, that of its language 12.
+    assert high["b"] == pytest.approx(0.8 * 5 + 0.2 * 12) and abs(high["a"] - high["b"]) < 0.1
+
+
 def test_mix_meets_its_targets(docs, empty):
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     plan = curriculum.plan_mix(rows, curriculum.tapering_schedule()).collect()

@@ -4,8 +4,8 @@ Counts per document come first, then quantile sketches of its shares per
 language and source. A document is kept if none of its shares lies far
 above what is usual in its group. Sketches merge: those of a language are
 made from those of its sources, and they can be stored and merged with the
-sketches of later deliveries. Groups of few documents use the thresholds
-of their language, and rare languages those of all documents.
+sketches of later deliveries. The fewer documents a group has, the more
+its thresholds lean on those of its language, and these on those of all.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ WINDOW = 8
 MEASURES = {"symbol_share": ("n_symbols", "n_words", 2), "line_share": ("n_dup_lines", "n_lines", 2),
             "repeat_share": ("n_repeat_words", "n_words", 4 * WINDOW), "word_length": ("word_chars", "n_words", 100)}
 SIZES = ("n_words", "n_lines")
-# A group needs so many documents for thresholds of its own.
-LEAST_GROUP = 200
+# With so many documents, a group's own thresholds count as much as the wider ones; their part grows with the square.
+EVEN_GROUP = 100
 # A threshold lies so many interquartile ranges above the third quartile, or what may occur by chance if that is more.
 REACH = 3.0
 
@@ -82,32 +82,39 @@ def measure_sketches(counts: DataFrame) -> DataFrame:
         F.kll_sketch_agg_double(F.col(size).cast("double")).alias(size) for size in SIZES])
 
 
-def _thresholds(name_as: str, least: int = LEAST_GROUP) -> Column:
+def _thresholds() -> Column:
     def high(name: str) -> Column:
         _, whole, chance = MEASURES[name]
         quartile = F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.25), F.lit(0.75)))
         size = F.greatest(F.lit(1.0), F.kll_sketch_get_quantile_double(whole, F.lit(0.25)))
         return quartile[1] + F.greatest(REACH * (quartile[1] - quartile[0]), chance / size)
 
-    return F.when(F.col("n") >= least, F.struct(*[high(m).alias(m) for m in MEASURES])).alias(name_as)
+    return F.struct(*[high(m).alias(m) for m in MEASURES])
+
+
+def _leaning(n: str, own: Column, wider: Column) -> Column:
+    """Thresholds of a group of ``n`` documents between its own and the wider ones, without a jump at any size."""
+    part = 1 / (1 + F.pow(EVEN_GROUP / F.col(n), F.lit(2.0)))
+    return F.struct(*[(part * own[m] + (1 - part) * wider[m]).alias(m) for m in MEASURES])
 
 
 def group_thresholds(sketches: DataFrame) -> DataFrame:
     """The highest usual value of each measure per language and source.
 
-    Small groups take the thresholds of their language, and small languages
-    those of all documents.
+    Small groups lean on the thresholds of their language, and small languages
+    on those of all documents.
     """
     def merged(*by: str) -> DataFrame:
         return sketches.groupBy(*by).agg(F.sum("n").alias("n"), *[
             F.kll_merge_agg_double(m).alias(m) for m in (*MEASURES, *SIZES)])
 
-    own = sketches.select("lang", "source", _thresholds("own"))
-    language = merged("lang").select(F.col("lang").alias("of_lang"), _thresholds("language"))
-    everything = merged().select(_thresholds("everything", 1))
-    return own.join(language, F.col("lang").eqNullSafe(F.col("of_lang")), "left").join(
-        F.broadcast(everything), F.lit(True), "left").select(
-        "lang", "source", F.coalesce("own", "language", "everything").alias("high"))
+    own = sketches.select("lang", "source", "n", _thresholds().alias("own"))
+    language = merged("lang").select(
+        F.col("lang").alias("of_lang"), F.col("n").alias("n_lang"), _thresholds().alias("language"))
+    everything = merged().select(_thresholds().alias("everything"))
+    wider = _leaning("n_lang", F.col("language"), F.col("everything"))
+    return own.join(language, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(everything)).select(
+        "lang", "source", _leaning("n", F.col("own"), wider).alias("high"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
