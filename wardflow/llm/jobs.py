@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.scratch import Scratch
-from . import curriculum, decontamination, language, quality, sharding, simhash, toxicity, warc
+from . import curriculum, decontamination, exact, language, quality, sharding, simhash, toxicity, warc
 from .text import word_count
 
 
@@ -37,6 +37,11 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts, of which the document with the largest doc_id stays."""
+    return exact.exact_duplicates(table(spark, folder, "documents"), keep_largest=True)
+
+
 def _held_out(divisor: int, remainder: int):
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor)) == remainder
 
