@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import folder_token
 from ..operators import deliveries, release
@@ -13,7 +12,7 @@ from ..schema import SOURCES
 from ..sources.tables import SourceTables, delivery_schema, table_path
 from ..sources.warehouse import Warehouse
 from .model import HospitalModel
-from .stages import PROCESSED_SETS, transform
+from .refresh import HospitalState
 
 
 def _delivered(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -33,15 +32,14 @@ def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the processed data sets up to date with all deliveries; rows, added and removed rows per set."""
-    sources, delivered = SourceTables(spark, folder), _delivered(spark, folder)
-    wh = Warehouse.for_session(spark)
-    transform(wh, {s.name: sources.table(s.name) for s in SOURCES})
-    before = {name: wh.read("processed", name) for name in PROCESSED_SETS}
-    transform(wh, {s.name: deliveries.with_deliveries(sources.table(s.name), delivered[s.name], s) for s in SOURCES})
-    return reduce(DataFrame.unionByName, [
-        deliveries.row_changes(before[name], wh.read("processed", name)).select(
-            F.lit(name).alias("dataset"), "rows", "added_rows", "removed_rows") for name in PROCESSED_SETS])
+    """Bring the processed data sets up to date with all deliveries; rows, added and removed rows per set.
+
+    The state lies in a folder of its own in the warehouse, ready for the next delivery.
+    """
+    sources = SourceTables(spark, folder)
+    state = HospitalState(spark, f"{Warehouse.for_session(spark).root}/refresh/{folder_token(folder)}-{uuid.uuid4().hex[:8]}")
+    state.start({s.name: sources.table(s.name) for s in SOURCES}, 0)
+    return state.apply(_delivered(spark, folder), 1)
 
 
 def deidentified_stay_extract(spark: SparkSession, folder: str) -> DataFrame:
