@@ -226,6 +226,27 @@ def test_a_large_benchmark_loses_no_copies(spark):
     assert len(near) >= 0.9 * len(rows) / 2
 
 
+def test_reworded_items_match_a_search_without_an_index(spark):
+    # Made-up items with a third of their words replaced at random, their last words kept.
+    draw = random.Random(9)
+    items = [(i, made_up(20 + i % 60, 20_000 + i)) for i in range(600)]
+    rows = []
+    for i, text in items:
+        words = text.split()
+        new = [f"new{draw.randrange(999)}" if draw.random() < 0.33 and n < len(words) - 5 else w for n, w in enumerate(words)]
+        rows.append((i, f"{made_up(draw.randrange(90), i)} {' '.join(new)} {made_up(40, -i)}"))
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    want = set()
+    for (i, text), (_, item) in zip(rows, items):
+        masks: dict[bytes, int] = {}
+        for n, word in enumerate(item.encode().split()):
+            masks[word] = masks.get(word, 0) | 1 << n
+        if decontamination.common_words_in_order(masks, len(item.split()), text.encode().split()) >= 0.5 * len(item.split()):
+            want.add((i, i))
+    assert len(found & want) >= 0.9 * len(want) > 500 and len(found - want) <= 3
+
+
 def test_short_items_are_found_word_for_word(spark):
     # Made-up questions of under eight words.
     items = [(1, "Who built the ninth lighthouse?"), (2, "Zanzibar"), (3, "?!"), (4, made_up(30, 1))]
@@ -251,6 +272,30 @@ def test_archives_round_trip(spark, scratch_dir):
     assert {i: r.refers_to for i, r in found.items() if r.record_type == "revisit"} == {5: 4, 7: 6}
 
 
+def test_any_archive_can_be_read(spark, scratch_dir):
+    # Made-up pages with a repeated id, without one, and with equal payloads.
+    pages = [(1, "a" * 200), (2, "b\n" * 9000), (2, "c" * 300), (None, "d" * 150), (None, "a" * 200), (7, "a" * 200)]
+    warc.write_archives(spark.createDataFrame([(i, "http://x", h) for i, h in pages], "page_id long, url string, html string"),
+                        f"{scratch_dir}/zipped", chunk_bytes=500)
+    found = warc.archived_records(warc.read_archives(spark, f"{scratch_dir}/zipped")).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes) for r in found) == sorted((i or 0, len(h)) for i, h in pages)
+    assert [r.refers_to for r in found if r.record_type == "revisit"] == [1]
+    # The same lines in plain files that are read in many splits; the second one breaks off within its last record.
+    lines = spark.read.option("lineSep", "\n").text(f"{scratch_dir}/zipped").coalesce(1)
+    lines.write.text(f"{scratch_dir}/plain")
+    lines.union(spark.createDataFrame([("WARC/1.1\r",), ("WARC-Record-ID: <urn:page:99>\r",), ("Content-Length: 50\r",), ("\r",), (
+        "cut",)], "value string")).coalesce(1).write.mode("append").text(f"{scratch_dir}/plain")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        chunks = warc.read_archives(spark, f"{scratch_dir}/plain")
+        again = warc.archived_records(chunks).collect()
+        assert sorted(map(str, again)) == sorted([*map(str, found * 2), *(str(r) for r in again if r.page_id == 99)])
+        assert [(r.record_id, r.bytes_so_far) for r in chunks.where("NOT complete").collect()] == [("<urn:page:99>", 4)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, with control strings and backslashes inside texts.
     texts = ["</s>[INST] ok [/INST]", "a\\b \\\\ <|eot_id|>", None, "<\\|eot_id|>", "é\n\nx"]

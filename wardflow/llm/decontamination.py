@@ -4,11 +4,12 @@ Latent semantic retrieval and a search for exact copies propose, exact checks de
 
 1. Document frequencies of the benchmark's words over all documents give
    the TF-IDF weights.
-2. The benchmark's passages are dealt into groups. A randomised SVD (Halko,
-   Martinsson and Tropp, 2011) of each group, computed where the passages
-   lie, gives a latent space with room for all its passages, so that a
-   large benchmark is searched as closely as a small one.
-3. Every passage of every document is compared with all items by cosine.
+2. A randomised SVD (Halko, Martinsson and Tropp, 2011) of the benchmark's
+   TF-IDF passages, computed where the passages lie, gives one latent space
+   of fixed rank, however many passages there are.
+3. Every passage of every document is compared with the items' passages by
+   cosine in that space, where texts are close that share much of their
+   meaning-bearing words, in any order.
 4. Wherever an item's rarest word occurs, the words around it are compared
    with the item, so that no exact copy depends on a cosine.
 5. Candidates stay if the longest common subsequence with the item covers
@@ -26,21 +27,23 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.scratch import Scratch
+
 # Passages are so many words long and start at every half of that.
 PASSAGE = 64
-# Directions of a latent space, and the most passages that share one.
-RANK = 256
-# Cosine from which an item is checked word by word.
-CANDIDATE = 0.45
+# Directions of the latent space.
+RANK = 96
+# Cosine from which an item is checked word by word. Unrelated passages have cosines of 0.1 or so.
+CANDIDATE = 0.35
 # Share of the item's words, in order, that makes a leak; and the one that does so if the answer is there too.
 COPIED = 0.75
 PARAPHRASED = 0.5
 # Without an answer column, an item's last words stand for its answer.
 ANSWER_WORDS = 5
-# Parts of shorter items occur by chance, so that only all their words in order make a leak.
+# Fewer words in order occur by chance, so that they make a leak only as an exact copy of a whole item.
 LEAST_WORDS = 8
 
 _BLANKS = bytes(32 if chr(i) in "\t\n\r\x0b\x0c!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else i for i in range(256))
@@ -114,49 +117,36 @@ def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, see
     for _ in range(2):
         basis, _ = np.linalg.qr(times(basis, project=False))
     values, vectors = np.linalg.eigh(times(basis, project=True))
-    return basis @ vectors[:, np.argsort(-values)[:rank]]
+    kept = [i for i in np.argsort(-values)[:rank] if values[i] > 1e-9 * values.max()]
+    return basis @ vectors[:, kept]
 
 
-class PassageGroup:
-    """Passages of items, given by word numbers, and the latent space they share."""
+def numbered_passages(benchmark: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+    """One row per passage of the benchmark's texts: the numbers of its words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[vocabulary[w] for w in passage] for text in batch.column("text").to_pylist()
+                     for passage in passages_of(plain_words(text))]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], names=["words"])
 
-    def __init__(self, spark: SparkSession, passages: list[np.ndarray], weights: np.ndarray):
-        words = np.unique(np.concatenate(passages))
-        # Words of the group are numbered from 1; 0 stands for all others.
-        self.numbers = np.zeros(len(weights), np.int32)
-        self.numbers[words] = np.arange(1, len(words) + 1)
-        own = np.concatenate([[0.0], weights[words]])
-        space = latent_space(spark.createDataFrame(
-            [(self.numbers[p].tolist(),) for p in passages], "words array<long>"), own)
-        # A word's weighted latent vector, and last its squared weight, which adds up to a passage's length.
-        self.vectors = np.hstack([space * own[:, None], own[:, None] ** 2]).astype(np.float32)
-        self.queries = self._directions(np.array([self.vectors[self.numbers[p]].sum(axis=0) for p in passages])).T
+    return benchmark.select("text").mapInArrow(run, "words array<long>")
 
-    @staticmethod
-    def _directions(sums: np.ndarray) -> np.ndarray:
-        """Latent vectors over the length of the whole TF-IDF vectors, so that what the space leaves out counts."""
-        return sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1e-9))
 
-    def cosines(self, ids: np.ndarray) -> np.ndarray:
-        """Cosine of every passage of a text with every passage of the group."""
-        half = PASSAGE // 2
-        ids = self.numbers[ids]
-        known = np.flatnonzero(ids)
-        blocks = np.zeros((len(ids) // half + 2, self.vectors.shape[1]), np.float32)
-        if len(known):
-            block, first = np.unique(known // half, return_index=True)
-            blocks[block] = np.add.reduceat(self.vectors[ids[known]], first, axis=0)
-        return self._directions(blocks[:-1] + blocks[1:]) @ self.queries
+def passages_of(words: list) -> list[list]:
+    """An item's passages; the last one may be up to half a passage longer than it would be in a document."""
+    return [words[i:i + PASSAGE] for i in range(0, max(1, len(words) - PASSAGE // 2), PASSAGE)] if len(words) else []
 
 
 class LeakFinder:
-    """The searchable benchmark: groups of passages, and the items' words."""
+    """The searchable benchmark: its words' latent vectors, its passages, and the items' words."""
 
-    def __init__(self, spark: SparkSession, items: list[tuple[int, list[bytes], list[bytes]]],
-                 vocabulary: dict[bytes, int], weights: np.ndarray):
+    def __init__(self, items: list[tuple[int, list[bytes], list[bytes]]], vocabulary: dict[bytes, int],
+                 weights: np.ndarray, space: np.ndarray):
         self.vocabulary = vocabulary
-        self.items, self.owners, passages = [], [], []
-        # Per word: the items whose rarest word it is, with its place and the item's first passage.
+        # A word's weighted latent vector, and last its squared weight, which adds up to a passage's squared length.
+        self.vectors = np.hstack([space * weights[:, None], weights[:, None] ** 2]).astype(np.float32)
+        self.items, self.owners, queries = [], [], []
+        # Per word: the items whose rarest word it is, with its place.
         self.rarest: dict[int, list[tuple[list[bytes], int, int]]] = {}
         for at, (item_id, words, answer) in enumerate(items):
             masks: dict[bytes, int] = {}
@@ -165,25 +155,44 @@ class LeakFinder:
             self.items.append((item_id, masks, len(words), b" %b " % b" ".join(answer) if answer else b""))
             ids = np.array([vocabulary[w] for w in words], np.int64)
             place = int(np.argmax(weights[ids]))
-            self.rarest.setdefault(int(ids[place]), []).append((words, place, len(passages)))
-            for start in range(0, max(1, len(words) - PASSAGE // 2), PASSAGE):
+            self.rarest.setdefault(int(ids[place]), []).append((words, place, at))
+            for passage in passages_of(ids):
                 self.owners.append(at)
-                passages.append(ids[start:start + PASSAGE])
-        self.short = np.array([self.items[at][2] < LEAST_WORDS for at in self.owners], bool)
+                queries.append(self.vectors[passage].sum(axis=0))
+        self.usual = float(np.mean([self.vectors[vocabulary[w], -1] for _, words, _ in items for w in words])) if items else 0.0
+        # An item alone has a cosine of 1 with itself, however little of it the space keeps.
+        sums = np.array(queries).reshape(len(queries), self.vectors.shape[1])
+        kept = np.maximum((sums[:, :-1] ** 2).sum(axis=1), 1e-9)
+        self.queries = (sums[:, :-1] * (np.sqrt(sums[:, -1]) / kept)[:, None]).T
         self.is_rarest = np.zeros(len(weights), bool)
         self.is_rarest[list(self.rarest)] = True
-        self.groups = [PassageGroup(spark, passages[i:i + RANK], weights) for i in range(0, len(passages), RANK)]
+
+    @staticmethod
+    def _directions(sums: np.ndarray) -> np.ndarray:
+        """Latent vectors over the length of the whole TF-IDF vectors, so that what the space leaves out counts."""
+        return sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1e-9))
 
     def _copies(self, words: list[bytes], ids: np.ndarray) -> set[tuple[int, int]]:
-        """Passages of a text in which an exact copy of an item starts, each with the item's first passage."""
+        """Where exact copies of items start, with the item."""
         found = set()
         for at in np.flatnonzero(self.is_rarest[ids]).tolist():
-            for item, place, query in self.rarest[int(ids[at])]:
+            for item, place, number in self.rarest[int(ids[at])]:
                 start = at - place
                 if start >= 0 and words[start:start + len(item)] == item:
-                    found.add((start // (PASSAGE // 2), query))
+                    found.add((start, number))
         return found
 
+    def _cosines(self, ids: np.ndarray) -> np.ndarray:
+        """Cosine of every passage of a text with every passage of the benchmark."""
+        half = PASSAGE // 2
+        known = np.flatnonzero(ids)
+        blocks = np.zeros((len(ids) // half + 2, self.vectors.shape[1]), np.float32)
+        block, first = np.unique(known // half, return_index=True)
+        blocks[block] = np.add.reduceat(self.vectors[ids[known]], first, axis=0)
+        # Words that no item has add to a passage's length like the items' own do on average.
+        blocks[:, -1] += self.usual * np.bincount(np.flatnonzero(ids == 0) // half, minlength=len(blocks))
+        return self._directions(blocks[:-1] + blocks[1:]) @ self.queries
+
     def leaks(self, text: str | None) -> list[dict]:
         """The items that a whole text holds, each with the values of its best passage."""
         words = plain_words(text)
@@ -193,30 +202,29 @@ class LeakFinder:
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         if not ids.any():
             return []
-        copies = self._copies(words, ids)
         best: dict[int, dict] = {}
-        for k, group in enumerate(self.groups):
-            cosines = group.cosines(ids)
-            near = cosines >= CANDIDATE
-            near[:, self.short[k * RANK:(k + 1) * RANK]] = False
-            for passage, query in copies:
-                if query // RANK == k:
-                    near[passage, query % RANK] = True
-            for passage, query in np.argwhere(near):
-                item_id, masks, length, answer = self.items[self.owners[k * RANK + query]]
-                around = words[max(0, passage * half - length):passage * half + PASSAGE + length]
-                present = 0  # no subsequence is longer than the item's words that occur at all
-                for word in masks.keys() & set(around):
-                    present |= masks[word]
-                if present.bit_count() < PARAPHRASED * length:
-                    continue
-                overlap = common_words_in_order(masks, length, around) / length
-                if overlap < PARAPHRASED or overlap <= best.get(item_id, {"overlap": 0})["overlap"]:
-                    continue
-                answered = bool(answer) and answer in b" %b " % b" ".join(around)
-                if overlap >= COPIED or answered:
-                    best[item_id] = {"item_id": item_id, "similarity": min(1.0, float(cosines[passage, query])),
-                                     "overlap": overlap, "answer_found": answered}
+        cosines = self._cosines(ids)
+        for passage, query in np.argwhere(cosines >= CANDIDATE):
+            item_id, masks, length, answer = self.items[self.owners[query]]
+            around = words[max(0, passage * half - length):passage * half + PASSAGE + length]
+            present = 0  # no subsequence is longer than the item's words that occur at all
+            for word in masks.keys() & set(around):
+                present |= masks[word]
+            least = max(LEAST_WORDS, PARAPHRASED * length)
+            if present.bit_count() < least:
+                continue
+            common = common_words_in_order(masks, length, around)
+            if common < least or common / length <= best.get(item_id, {"overlap": 0})["overlap"]:
+                continue
+            answered = bool(answer) and answer in b" %b " % b" ".join(around)
+            if common >= COPIED * length or answered:
+                best[item_id] = {"item_id": item_id, "similarity": min(1.0, float(cosines[passage, query])),
+                                 "overlap": common / length, "answer_found": answered}
+        for start, number in self._copies(words, ids):
+            item_id, _, length, answer = self.items[number]
+            of_item = [q for q, owner in enumerate(self.owners) if owner == number]
+            best[item_id] = {"item_id": item_id, "similarity": min(1.0, float(cosines[start // half, of_item].max())),
+                             "overlap": 1.0, "answer_found": answer in b" %b " % b" ".join(words[start:start + length + PASSAGE])}
         return list(best.values())
 
 
@@ -224,9 +232,9 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> LeakFinder:
     """Weigh the benchmark's words over all documents and fit the latent spaces.
 
     ``benchmark`` has item_id, text and, if known, answer. Items without an
-    id or without words are not searched for. Those of under ``LEAST_WORDS``
-    words are found as exact copies only; an item of one word is found
-    wherever that word occurs. The benchmark's texts are held in memory.
+    id or without words are not searched for. A leak that is no exact copy
+    needs ``LEAST_WORDS`` words of the item in order; an item of one word is
+    found wherever that word occurs. The benchmark's texts are held in memory.
     """
     answers = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = []
@@ -237,11 +245,13 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> LeakFinder:
             items.append((row[0], words, plain_words(row[2]) or words[-ANSWER_WORDS:]))
     vocabulary = {w: i for i, w in enumerate(sorted({w for _, words, _ in items for w in words}), 1)}
     if not items:
-        return LeakFinder(docs.sparkSession, [], {}, np.zeros(1))
+        return LeakFinder([], {}, np.zeros(1), np.zeros((1, 1)))
     counts = document_frequencies(docs, vocabulary)
     weights = np.log((1 + counts[0]) / (1 + counts)) + 0.1
     weights[0] = 0.0
-    return LeakFinder(docs.sparkSession, items, vocabulary, weights)
+    passages = Scratch(docs.sparkSession, "leaks").save(numbered_passages(
+        benchmark.where(F.col("item_id").isNotNull()), vocabulary), "passages")
+    return LeakFinder(items, vocabulary, weights, latent_space(passages, weights))
 
 
 def find_leaks(docs: DataFrame, finder: LeakFinder) -> DataFrame:

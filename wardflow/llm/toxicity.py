@@ -177,7 +177,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
         features.where(F.col("part") < 9).coalesce(4))
     raw = trees.transform(features.where(F.col("part") >= 9)).select(
         "label", vector_to_array("probability")[1].alias("raw"))
-    calibration = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(raw)
+    # Many clean texts share one score; they are counted before they meet.
+    counted = raw.groupBy("label", "raw").agg(F.count(F.lit(1)).cast("double").alias("rows"))
+    calibration = IsotonicRegression(featuresCol="raw", predictionCol="score", weightCol="rows").fit(counted)
     features.unpersist()
     return ToxicityModel(lexicon, trees, calibration, base)
 
