@@ -15,7 +15,7 @@ round has more links than the one before, apart from one per node.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..sources.scratch import Scratch
@@ -35,10 +35,13 @@ def _small_step(links: DataFrame) -> DataFrame:
             .unionByName(least.select("src", F.col("near").alias("dst"))).distinct())
 
 
-def _digest(links: DataFrame) -> tuple:
-    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
-                    F.bit_xor(F.xxhash64("dst", "src"))).first()
-    return tuple(row)
+def _save(scratch: Scratch, links: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+    """Write links, and take their number and a digest of them on the way."""
+    seen = Observation(name)
+    saved = scratch.save(links.observe(
+        seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("src", "dst")).alias("there"),
+        F.bit_xor(F.xxhash64("dst", "src")).alias("back")), name)
+    return saved, (seen.get["n"], seen.get["there"], seen.get["back"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -50,14 +53,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     long the chains are, and deletes each round's table after the next.
     """
     scratch = Scratch(links.sparkSession, "components")
-    links = scratch.save(
-        links.where(F.col("src") != F.col("dst"))
+    links, before = _save(
+        scratch, links.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "round-0")
-    before, rounds = _digest(links), 0
+    rounds = 0
     while before[0]:
         rounds += 1
-        links = scratch.save(_small_step(_large_step(links)), f"round-{rounds}")
-        after = _digest(links)
+        links, after = _save(scratch, _small_step(_large_step(links)), f"round-{rounds}")
         scratch.drop(f"round-{rounds - 1}")
         if after == before:
             break
