@@ -7,11 +7,12 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import types as T
 
 from wardflow.operators import deliveries, merge, release
 from wardflow.plans import stages
 from wardflow.schema import ADMISSIONS, DOCTORS, SOURCES
-from wardflow.sources.tables import SourceTables
+from wardflow.sources.tables import SourceTables, parsed
 from wardflow.sources.warehouse import Warehouse
 
 DAY1, DAY2 = dt.datetime(2025, 1, 2, 8), dt.datetime(2025, 1, 3, 9)
@@ -91,6 +92,15 @@ def test_csv_extracts_are_landed_with_what_cannot_be_read(spark, scratch_dir):
         stages.ingest(wh, SourceTables(spark, scratch_dir))
 
 
+def test_csv_values_are_taken_as_written_or_not_at_all(spark):
+    # Made-up values of a file, each with whether it fits.
+    numbers = {"34": 34, "34.0": 34, "-7": -7, "34.0000001": None, "3e1": None, "": None, "34 ": None, "99999999999": None}
+    dates = {"2024-05-03": dt.date(2024, 5, 3), "2024": None, "2024-05": None, "2024-05-03 x": None, "2024-02-30": None}
+    for values, kind in ((numbers, T.IntegerType()), (dates, T.DateType())):
+        rows = spark.createDataFrame([(v,) for v in values], "v string")
+        assert {r.v: r.read for r in rows.select("v", parsed("v", kind).alias("read")).collect()} == values
+
+
 def test_merge_reads_touched_partitions_only(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     rows = spark.range(100).selectExpr("id", "id * 2 AS v", "id div 10 AS part")

@@ -134,6 +134,7 @@ def test_no_show_model_scores_and_auc(spark, sf01):
         auc = BinaryClassificationEvaluator(rawPredictionCol="no_show_probability",
                                             labelCol="label").evaluate(holdout)
         assert auc >= 0.62
+    scores.unpersist()
 
 
 def test_census_forecast_shape(spark, sf001):

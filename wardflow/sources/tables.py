@@ -80,11 +80,16 @@ def read_csv_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 
 
 def parsed(name: str, dtype: T.DataType) -> Column:
-    """A text column's values in a type; NULL where they do not fit. Whole numbers may end in ``.0``."""
+    """A text column's values in a type; NULL where they do not fit.
+
+    Whole numbers are digits, which may end in ``.0``, and dates are written
+    as YYYY-MM-DD; nothing is rounded, cut off or filled in.
+    """
     text = F.col(name)
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        number = text.try_cast("decimal(38,6)")
-        return F.when(number == F.floor(number), number.try_cast(dtype))
+        return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?\z"), text.try_cast("decimal(38,6)").try_cast(dtype))
+    if isinstance(dtype, T.DateType):
+        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast(dtype))
     return text.try_cast(dtype)
 
 
@@ -137,6 +142,9 @@ class SourceTables:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(table_path(self.folder, name, fmt))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
+    def exists(self, name: str) -> bool:
+        return self._has(name, self.format_of(name))
+
     def format_of(self, name: str) -> str:
         return self.fmt or ("csv" if self._has(name, "csv") and not self._has(name, "parquet") else "parquet")
 
