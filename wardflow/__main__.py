@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import care, deliveries, insight, logs, quality, reporting, stages, staging
+from .plans import analysis, care, deliveries, insight, logs, quality, reporting, stages, staging
 from .sources.tables import write_csv_table
 from .streaming import jobs as streaming_jobs
 
-MODULES = (staging, reporting, quality, care, logs, insight, stages, deliveries, streaming_jobs)
+MODULES = (staging, reporting, quality, care, analysis, logs, insight, stages, deliveries, streaming_jobs)
 
 
 def available_jobs() -> dict[str, object]:
