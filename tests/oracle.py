@@ -10,7 +10,8 @@ import duckdb
 from pyspark.sql import DataFrame
 
 SOURCE_TABLES = ("patients", "doctors", "appointments", "admissions", "billing",
-                 "pipeline_audit", "ingestion_metadata")
+                 "pipeline_audit", "ingestion_metadata", "patients_deliveries", "doctors_deliveries",
+                 "appointments_deliveries", "admissions_deliveries", "billing_deliveries")
 
 
 def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import uuid
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import folder_token
-from ..operators import deliveries, release
+from ..operators import deliveries, drift, release
 from ..schema import SOURCES
 from ..sources.tables import SourceTables, delivery_schema, table_path
 from ..sources.warehouse import Warehouse
@@ -31,6 +34,24 @@ def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("control", log).select(*found.columns).orderBy("run_date", "dataset")
 
 
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose values on a delivery day differ from those of the days before.
+
+    The days' counts of values stay in the warehouse. A later run reads only what
+    was delivered since the last day it knows, that day included.
+    """
+    wh = Warehouse.for_session(spark)
+    log = f"delivery_values_{folder_token(folder)}"
+    sent = _delivered(spark, folder)
+    if wh.exists("control", log):
+        last = wh.read("control", log).agg(F.max("run_date").cast("string")).first()[0]
+        if last:
+            sent = {name: rows.where(F.col("delivered_at") >= F.lit(last).cast("timestamp_ntz")) for name, rows in sent.items()}
+    values = reduce(DataFrame.unionByName, [drift.daily_values(sent[s.name], s) for s in SOURCES])
+    wh.replace_partitions(values, "control", log, "run_date")
+    return drift.delivery_drift(wh.read("control", log)).orderBy("run_date", "table_name", "column_name")
+
+
 def incremental_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the processed data sets up to date with all deliveries; rows, added and removed rows per set.
 
@@ -46,3 +67,32 @@ def deidentified_stay_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Inpatient stays for research, without names, ids and dates and without patients who stand out."""
     m = HospitalModel(spark, folder)
     return release.deidentified_stays(m.all_admissions, m.patient_overview)
+
+
+# Each day of a table's deliveries against all days before, stated in SQL over the deliveries.
+DELIVERY_DRIFT_SQL = "WITH cells AS (" + " UNION ALL ".join(
+    f"SELECT CAST(delivered_at AS DATE) AS run_date, '{s.name}' AS table_name, '{f.name}' AS column_name, "
+    + (f"CASE WHEN {f.name} IS NOT NULL THEN 0.0 END AS number, NULL AS text" if f.name.endswith("_id") or f.name.endswith("_date")
+       else f"NULL AS number, {f.name} AS text" if f.dataType.typeName() == "string"
+       else f"CASE WHEN NOT isnan(CAST({f.name} AS DOUBLE)) THEN CAST({f.name} AS DOUBLE) END AS number, NULL AS text")
+    + f" FROM {s.name}_deliveries" for s in SOURCES for f in s.schema.fields if f.name != s.key) + """),
+ranked AS (
+    SELECT run_date, table_name, column_name,
+           dense_rank() OVER (PARTITION BY table_name, column_name ORDER BY number NULLS LAST, text NULLS LAST) AS place
+    FROM cells
+),
+compared AS (
+    SELECT d.run_date, r.table_name, r.column_name, r.place, count(*) FILTER (r.run_date = d.run_date) AS own,
+           count(*) FILTER (r.run_date < d.run_date) AS past
+    FROM (SELECT DISTINCT table_name, run_date FROM cells) d
+    JOIN ranked r ON r.table_name = d.table_name AND r.run_date <= d.run_date GROUP BY ALL
+),
+shares AS (
+    SELECT *, sum(own) OVER upto AS own_upto, sum(past) OVER upto AS past_upto, sum(own) OVER whole AS n, sum(past) OVER whole AS m
+    FROM compared WINDOW whole AS (PARTITION BY run_date, table_name, column_name),
+                         upto AS (PARTITION BY run_date, table_name, column_name ORDER BY place)
+)
+SELECT run_date, table_name, column_name, CAST(n AS BIGINT) AS rows, max(abs(own_upto / n - past_upto / m)) AS distance,
+       max(abs(own_upto / n - past_upto / m)) > 1.63 * sqrt((n + m) / (n * m)) AS drifted
+FROM shares WHERE m > 0 GROUP BY run_date, table_name, column_name, n, m
+"""

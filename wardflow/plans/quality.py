@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import quality
+from ..operators import discovery, quality
 from ..schema import BILLING, PATIENTS, SOURCES
 from .model import HospitalModel
 from .staging import STAGED_CTES
@@ -82,6 +82,11 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.column_profile(_raw(HospitalModel(spark, folder)))
 
 
+def discovered_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and one-column dependencies that hold in the source tables, with their exceptions."""
+    return discovery.discovered_keys(_raw(HospitalModel(spark, folder)))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over the source tables.
 

@@ -27,8 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..config import folder_token, stable_checkpoint_root
-from ..operators import care, cleaning, deliveries
-from ..schema import ADMISSIONS, PATIENTS, SOURCES, SPECS
+from ..operators import bill_matching, care, cleaning, deliveries
+from ..schema import ADMISSIONS, BILLING, PATIENTS, SOURCES, SPECS
 from ..sources.tables import SourceTables, delivery_schema, table_path
 from ..sources.warehouse import Warehouse
 
@@ -171,6 +171,37 @@ def stream_ward_census(spark: SparkSession, folder: str, wh: Warehouse) -> DataF
     return spark.read.parquet(sink).orderBy(F.asc_nulls_first("department"))
 
 
+def match_bills_stream(spark: SparkSession, folder: str, wh: Warehouse, wait_days: int = 7,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Match bills with their admissions while both arrive; see ``bill_outcomes`` for the result.
+
+    A micro-batch writes only its own first arrivals, under its number, so one
+    that is replayed after a failure replaces itself. They are all the state
+    there is: waiting bills survive a restart, and no record comes too late to
+    count. Bills found unmatched are also added to the warehouse table
+    ``control.unmatched_bills_<key>``, each once.
+    """
+    token = stream_token(wh, folder)
+    log = wh.path("streams", os.path.join(token, "bill_arrivals"))
+    records = bill_matching.arriving(*[
+        stream_table(spark, folder, f"{s.name}_deliveries", max_files_per_trigger, delivery_schema(s))
+        for s in (BILLING, ADMISSIONS)])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        bill_matching.arrivals(batch).write.mode("overwrite").parquet(os.path.join(log, f"batch={batch_id}"))
+
+    run(records.writeStream.foreachBatch(write).option("checkpointLocation", state_dir(spark, token, "bill_arrivals"))
+        .trigger(availableNow=True).start())
+    found = bill_matching.bill_outcomes(
+        spark.read.schema(bill_matching.ARRIVALS).parquet(log), SourceTables(spark, folder).admissions, wait_days)
+    reports = f"unmatched_bills_{token}"
+    unmatched = found.where("outcome = 'unmatched'").select("bill_id", "admission_id", "billed_at")
+    if wh.exists("control", reports):
+        unmatched = unmatched.join(wh.read("control", reports), ["bill_id", "admission_id"], "left_anti")
+    wh.write(unmatched, "control", reports, mode="append")
+    return found
+
+
 # Jobs over a source folder.
 
 
@@ -193,6 +224,31 @@ def live_ward_census(spark: SparkSession, folder: str) -> DataFrame:
     """Patients now in hospital per department, from admissions and their deliveries as a stream."""
     return stream_ward_census(spark, folder, Warehouse.for_session(spark))
 
+
+def stream_bill_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered bills with what became of the admission they name, both read as streams."""
+    return match_bills_stream(spark, folder, Warehouse.for_session(spark))
+
+
 # The landing report stated in SQL over the source tables.
 RAW_STREAM_INGEST_SQL = " UNION ALL ".join(
     f"SELECT '{s.name}' AS table_name, (SELECT count(*) FROM {s.name}) AS rows" for s in SOURCES)
+
+# First arrivals of bills and admissions compared, over the deliveries as tables.
+STREAM_BILL_MATCHING_SQL = """
+WITH stays AS (SELECT admission_id, min(delivered_at) AS delivered FROM admissions_deliveries GROUP BY admission_id),
+bills AS (
+    SELECT bill_id, admission_id, min(delivered_at) AS billed_at FROM billing_deliveries
+    WHERE admission_id IS NOT NULL GROUP BY bill_id, admission_id
+),
+judged AS (
+    SELECT b.*, s.delivered, CASE
+        WHEN b.admission_id IN (SELECT admission_id FROM admissions) THEN 'known'
+        WHEN s.delivered <= b.billed_at + INTERVAL 7 DAY THEN 'matched'
+        WHEN b.billed_at + INTERVAL 7 DAY > greatest((SELECT max(delivered_at) FROM billing_deliveries),
+                                                     (SELECT max(delivered_at) FROM admissions_deliveries)) THEN 'waiting'
+        ELSE 'unmatched' END AS outcome
+    FROM bills b LEFT JOIN stays s ON s.admission_id = b.admission_id
+)
+SELECT bill_id, admission_id, billed_at, outcome, CASE WHEN outcome = 'matched' THEN delivered END AS admission_at FROM judged
+"""
