@@ -168,6 +168,37 @@ def test_mix_meets_its_targets(docs, empty):
     assert curriculum.mix_documents(empty, word_count(F.col("text")), curriculum.tapering_schedule()).count() == 0
 
 
+def test_positions_follow_the_words_placed(spark):
+    # Four made-up sources; "late" is asked for in the second half only, and "small" reaches its limit.
+    draw = random.Random(3)
+    docs = [(i, s, draw.randrange(1, 60)) for i, s in enumerate(["even"] * 900 + ["fades"] * 900 + ["late"] * 900 + ["small"] * 60)]
+    plan = {"even": [(0.0, 1.0, 2.0, 2.0)], "fades": [(0.0, 0.25, 4.0, 4.0), (0.25, 1.0, 4.0, 0.0)],
+            "late": [(0.5, 1.0, 1.0, 3.0)], "small": [(0.0, 1.0, 3.0, 3.0)]}
+    stretches = spark.createDataFrame([(i, *p) for i, s in enumerate(sorted(plan)) for p in plan[s]],
+                                      "source_no int, start double, stop double, from_weight double, to_weight double")
+    rows = curriculum.plan_mix(spark.createDataFrame(docs, "doc_id long, source string, size long"), lambda _: stretches).collect()
+    target = {r.source: r.target for r in rows}
+    words = sum(target.values())
+
+    def weight(source, t):
+        return sum(a + (b - a) * (t - x) / (y - x) for x, y, a, b in plan[source] if x <= t < y)
+
+    # The plain way: sum every source's demand up in small steps of the schedule.
+    steps = [(i + 0.5) / 4000 for i in range(4000)]
+    area = {s: sum(weight(s, t) for t in steps) for s in plan}
+    placed = [(p, r.source, r.size if i < r.taken // r.size else r.taken % r.size) for r in rows for i, p in enumerate(r.positions)]
+    assert sum(n for *_, n in placed) == sum(r.taken for r in rows)
+    asked = dict.fromkeys(plan, 0.0)
+    for i, t in enumerate(steps):
+        for s in plan:
+            asked[s] += target[s] * weight(s, t) / area[s]
+        if i % 400 == 399:
+            now = sum(asked.values()) / words
+            assert sum(n for p, _, n in placed if p < now) / words == pytest.approx(now, abs=0.005)
+            for s in plan:
+                assert sum(n for p, source, n in placed if source == s and p < now) == pytest.approx(asked[s], abs=0.005 * words)
+
+
 def test_language_profiles_tell_languages_apart(spark, empty):
     # Made-up sentences from common words of two languages.
     en, de = "the house and the water with this thing", "das haus und das wasser mit diesem ding"

@@ -5,8 +5,10 @@ weight at either end, linear between. The integral of a schedule is the
 source's share of the words; a source supplies at most ``most_passes``
 times its own words, and what it cannot supply goes to the others by their
 shares. A source's documents follow each other, pass after pass, along its
-demand for words, and a document's training position is the progress at
-which the accumulated demand reaches it.
+demand for words. Where that demand reaches a document, the demand of all
+sources together, as a share of the whole, is the document's training
+position: half of all words lie before position 0.5, whatever the schedules
+add up to at any moment.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def source_targets(sizes: DataFrame, schedule: DataFrame, most_passes: int = 3)
 
 
 def progress_at(share: Column, weight: Column, curve: Column) -> Column:
-    """Training progress at which a source has met a share (0 to 1) of its demand."""
+    """Point of the schedule at which a source has met a share (0 to 1) of its demand."""
     reached = share * weight
     piece = F.element_at(F.filter(curve, lambda p: (p["since"] <= reached) & (p["until"] > p["since"])), -1)
     a, span = piece["from_weight"], piece["stop"] - piece["start"]
@@ -63,6 +65,39 @@ def progress_at(share: Column, weight: Column, curve: Column) -> Column:
     return piece["start"] + F.least(span, F.when(need <= 0, F.lit(0.0)).otherwise(2 * need / (a + root)))
 
 
+def total_demand(targets: DataFrame) -> DataFrame:
+    """One row: ``total``, the words that all sources together ask for by any point of the schedule.
+
+    ``targets`` comes from ``source_targets``. Between two points where a
+    schedule's stretch starts or ends, the demand by t is c0 + c1*t + c2*t*t;
+    ``total`` lists (at, c0, c1, c2) in order, one per such point. A stretch adds
+    its rate and slope to all that follows its start and takes them away again
+    behind its end. ``words`` is the demand of the whole schedule.
+    """
+    stretch = targets.where("target > 0").select(
+        (F.col("target") / F.col("weight")).alias("scale"), F.inline("curve")).where("stop > start")
+    slope = (F.col("to_weight") - F.col("from_weight")) / (F.col("stop") - F.col("start"))
+    ends = stretch.select(F.inline(F.array(
+        F.struct(F.col("start").alias("at"), (F.col("scale") * F.col("from_weight")).alias("rate"),
+                 (F.col("scale") * slope).alias("slope")),
+        F.struct(F.col("stop").alias("at"), (-F.col("scale") * F.col("to_weight")).alias("rate"),
+                 (-F.col("scale") * slope).alias("slope")))))
+    at, rate, slope = F.col("at"), F.col("rate"), F.col("slope")
+    changes = ends.groupBy("at").agg(F.sum(slope * at * at / 2 - rate * at).alias("c0"),
+                                     F.sum(rate - slope * at).alias("c1"), F.sum(slope / 2).alias("c2"))
+    sofar = Window.partitionBy(F.lit(0)).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    points = changes.select("at", *[F.sum(c).over(sofar).alias(c) for c in ("c0", "c1", "c2")])
+    return points.agg(F.sort_array(F.collect_list(F.struct("at", "c0", "c1", "c2"))).alias("total")).join(
+        targets.agg(F.sum("target").alias("words")))
+
+
+def training_position(point: Column, total: Column, words: Column) -> Column:
+    """Share of all words that come before a point of the schedule."""
+    piece = F.element_at(F.filter(total, lambda p: p["at"] <= point), -1)
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), (
+        piece["c0"] + point * (piece["c1"] + point * piece["c2"])) / words))
+
+
 def plan_mix(docs: DataFrame, schedule_of, most_passes: int = 3) -> DataFrame:
     """What the mix takes of every document, and when.
 
@@ -83,6 +118,7 @@ def plan_mix(docs: DataFrame, schedule_of, most_passes: int = 3) -> DataFrame:
         "source_no", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("source_key")) - 1), "sources")
     targets = source_targets(sources.select("source_no", "source_size"), schedule_of(sources), most_passes)
     wanted = scratch.save(sources.join(targets, "source_no", "left"), "targets")
+    wanted = wanted.join(F.broadcast(total_demand(wanted)))
 
     blocks = BLOCKS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rank = F.xxhash64("doc_id", "size")
@@ -98,9 +134,10 @@ def plan_mix(docs: DataFrame, schedule_of, most_passes: int = 3) -> DataFrame:
     def share(n: Column) -> Column:
         return F.try_divide(n * F.col("source_size") + F.col("before_size"), F.col("target"))
 
+    points = F.transform(F.sequence(F.lit(0).cast("long"), F.col("passes") - 1),
+                         lambda n: progress_at(share(n), F.col("weight"), F.col("curve")))
     positions = F.when(F.col("passes") > 0, F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("passes") - 1),
-        lambda n: progress_at(share(n), F.col("weight"), F.col("curve")))).otherwise(F.array().cast("array<double>"))
+        points, lambda p: training_position(p, F.col("total"), F.col("words")))).otherwise(F.array().cast("array<double>"))
     return (lined.join(wanted, "source_key").withColumn("full", full).withColumn("rest", rest)
             .withColumn("extra", extra).withColumn("passes", passes.cast("long"))
             .select("doc_id", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
