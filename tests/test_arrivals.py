@@ -1,4 +1,4 @@
-"""Drift between deliveries and bills matched as they stream in, against SQL, and over restarts."""
+"""Drift between deliveries, quarantined rows that settle, and bills matched as they stream in, also over restarts."""
 
 from __future__ import annotations
 
@@ -9,14 +9,16 @@ import pytest
 
 from wardflow.operators import drift
 from wardflow.plans import deliveries
-from wardflow.schema import ADMISSIONS, BILLING, DOCTORS
+from wardflow.schema import ADMISSIONS, BILLING, DOCTORS, SPECS
 from wardflow.sources.tables import delivery_schema
 from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming import jobs
 
 from .oracle import assert_same, spark_rows
 
-CASES = [(deliveries.delivery_drift, deliveries.DELIVERY_DRIFT_SQL), (jobs.stream_bill_matching, jobs.STREAM_BILL_MATCHING_SQL)]
+CASES = [(deliveries.delivery_drift, deliveries.DELIVERY_DRIFT_SQL),
+         (deliveries.quarantine_release, deliveries.QUARANTINE_RELEASE_SQL),
+         (jobs.stream_bill_matching, jobs.STREAM_BILL_MATCHING_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
@@ -27,6 +29,17 @@ def test_matches_sql_statement(spark, request, folder_name, job, sql):
     assert_same(job(spark, folder), folder, sql)  # a second run changes nothing
 
 
+def test_waiting_rows_keep_all_their_columns(spark, odd):
+    found = deliveries.quarantine_release(spark, odd)
+    wh = Warehouse.for_session(spark)
+    for table, key, column in (("appointments", "appointment_id", "doctor_id"), ("billing", "bill_id", "patient_id")):
+        left = wh.read("quarantine", f"{table}_waiting_{column}")
+        assert left.columns == [*SPECS[table].columns, "quarantined_on"]
+        want = found.where(f"child_table = '{table}' AND fk_column = '{column}' AND outcome = 'waiting'")
+        assert {(r.record_id, r.missing_id, r.quarantined_on) for r in want.collect()} == {
+            (r[key], r[column], r.quarantined_on) for r in left.collect()}
+
+
 def test_a_column_that_is_no_longer_filled_is_flagged(spark):
     draw = random.Random(5)
     rows = [(i, f"Dr. {draw.random()}", draw.choice("abc"), None if day == 9 and i % 2 else "x", draw.randrange(30),

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import folder_token
-from ..operators import deliveries, drift, release
-from ..schema import SOURCES
+from ..operators import deliveries, drift, release, waiting
+from ..schema import SOURCES, ForeignKey, TableSpec
+from ..sources.scratch import Scratch
 from ..sources.tables import SourceTables, delivery_schema, table_path
 from ..sources.warehouse import Warehouse
 from .model import HospitalModel
@@ -52,6 +53,32 @@ def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.delivery_drift(wh.read("control", log)).orderBy("run_date", "table_name", "column_name")
 
 
+def quarantine_release(spark: SparkSession, folder: str, start: str = "2025-01-01") -> DataFrame:
+    """What became of every row that came before its patient or doctor, as later deliveries brought them.
+
+    ``start`` is the day of the source tables. Rows that still wait stay in
+    ``quarantine.<table>_waiting_<column>`` with all their columns; each run
+    replaces these sets, so settled rows leave them.
+    """
+    sources, sent, wh = SourceTables(spark, folder), _delivered(spark, folder), Warehouse.for_session(spark)
+    scratch = Scratch(spark, "quarantine")
+    found, still = [], []
+    for s in SOURCES:
+        if not s.foreign_keys:
+            continue
+        rows = waiting.daily_rows(sources.table(s.name), sent[s.name], s, start)
+        for ref in s.foreign_keys:
+            name = f"{s.name}_waiting_{ref.column}"
+            kept = scratch.save(waiting.quarantined_rows(
+                rows, sent[s.name], s, ref, sources.table(ref.parent), sent[ref.parent], start), name)
+            still.append((kept.where("outcome = 'waiting'").drop("outcome", "settled_on"), "quarantine", name))
+            found.append(kept.select(
+                F.lit(s.name).alias("child_table"), F.lit(ref.column).alias("fk_column"), F.col(s.key).alias("record_id"),
+                F.col(ref.column).alias("missing_id"), *waiting.STATE).distinct())
+    wh.write_all(still)
+    return reduce(DataFrame.unionByName, found)
+
+
 def incremental_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the processed data sets up to date with all deliveries; rows, added and removed rows per set.
 
@@ -96,3 +123,31 @@ SELECT run_date, table_name, column_name, CAST(n AS BIGINT) AS rows, max(abs(own
        max(abs(own_upto / n - past_upto / m)) > 1.63 * sqrt((n + m) / (n * m)) AS drifted
 FROM shares WHERE m > 0 GROUP BY run_date, table_name, column_name, n, m
 """
+
+
+def _quarantine_sql(s: TableSpec, ref: ForeignKey) -> str:
+    others = ", ".join(f"{c} ASC NULLS LAST" for c in s.columns if c != s.key)
+    return f"""
+SELECT '{s.name}' AS child_table, '{ref.column}' AS fk_column, record_id, missing_id, quarantined_on,
+       CASE WHEN replaced_on <= coalesce(parent_on, replaced_on) THEN 'replaced'
+            WHEN parent_on IS NOT NULL THEN 'released' ELSE 'waiting' END AS outcome,
+       least(replaced_on, parent_on) AS settled_on
+FROM (
+    SELECT c.record_id, c.missing_id, c.quarantined_on, min(p.day) AS parent_on,
+           min(d.day) FILTER (d.day > c.quarantined_on) AS replaced_on
+    FROM (
+        SELECT {s.key} AS record_id, {ref.column} AS missing_id, DATE '2025-01-01' AS quarantined_on FROM {s.name}
+        UNION
+        SELECT {s.key}, {ref.column}, CAST(delivered_at AS DATE) FROM (
+            SELECT * FROM {s.name}_deliveries QUALIFY row_number() OVER (
+                PARTITION BY {s.key}, CAST(delivered_at AS DATE) ORDER BY delivered_at DESC, {others}) = 1)
+    ) c
+    LEFT JOIN (SELECT {ref.parent_key} AS id, DATE '2025-01-01' AS day FROM {ref.parent}
+               UNION SELECT {ref.parent_key}, CAST(delivered_at AS DATE) FROM {ref.parent}_deliveries) p ON p.id = c.missing_id
+    LEFT JOIN (SELECT DISTINCT {s.key} AS id, CAST(delivered_at AS DATE) AS day FROM {s.name}_deliveries) d ON d.id = c.record_id
+    WHERE c.missing_id IS NOT NULL GROUP BY ALL
+) WHERE parent_on IS NULL OR parent_on > quarantined_on"""
+
+
+# Rows whose parent came later or never, stated in SQL over the source tables and deliveries.
+QUARANTINE_RELEASE_SQL = " UNION ALL ".join(_quarantine_sql(s, ref) for s in SOURCES for ref in s.foreign_keys)

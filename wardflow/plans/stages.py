@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import cleaning, marts, quality
+from ..operators import cleaning, erasure, marts, quality
 from ..schema import INGESTION_METADATA, PIPELINE_AUDIT, SOURCES, SPECS
+from ..sources.scratch import Scratch
 from ..sources.tables import SourceTables, conform, unreadable_values, write_csv_table
 from ..sources.warehouse import Warehouse
 from .model import HospitalModel
@@ -185,6 +186,40 @@ def transform(wh: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
     return wh.row_counts([("processed", n, n) for n in PROCESSED_SETS], ["dataset", "rows"])
 
 
+def _data_set_rows(raw: dict[str, DataFrame]) -> DataFrame:
+    """Rows that each processed data set would have, without writing any: dataset, rows_before."""
+    m = HospitalModel.from_frames(raw["patients"].sparkSession, **raw)
+    sets = dict(zip(PROCESSED_SETS, (m.clean_patients, m.doctors, m.clean_appointments, m.clean_admissions, m.clean_billing,
+                                     m.fact_admissions_billing, m.daily_admissions, m.daily_appointments)))
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows_before")).withColumn("dataset", F.lit(name)) for name, df in sets.items()])
+
+
+def erase_inactive(wh: Warehouse, raw: dict[str, DataFrame], inactive_since: str = "2023-01-01",
+                   now: datetime | None = None) -> DataFrame:
+    """Write raw tables, data sets and quarantine sets without patients who have long been inactive.
+
+    One row per data set: dataset, rows_before and rows. See
+    ``inactive_patients`` for who goes. ``control.erasures`` gets a row with the
+    time, the limit and the number of patients, without names or ids. Published
+    tables follow with the next load. Versions written before still hold the
+    patients, until they are removed from storage.
+    """
+    scratch = Scratch(wh.spark, "erasure")
+    before = scratch.save(_data_set_rows(raw), "before")
+    erased = scratch.save(erasure.inactive_patients(raw, inactive_since), "erased")
+    number = erased.count()
+    wh.write_all([(rows, "raw", name) for name, rows in erasure.without_patients(raw, erased).items()])
+    scratch.drop("erased")
+    left = raw_tables(wh)
+    validate(wh, left)
+    found = transform(wh, left)
+    wh.write(wh.spark.createDataFrame(
+        [(now or utc_now(), inactive_since, number)], "run_time timestamp_ntz, inactive_since string, patients long"),
+        "control", "erasures", mode="append")
+    return before.join(found, "dataset").select("dataset", "rows_before", "rows")
+
+
 def load(wh: Warehouse, now: datetime | None = None,
          audit_seed: DataFrame | None = None) -> DataFrame:
     """Publish staging and analytics tables, then append the audit row.
@@ -367,6 +402,11 @@ def clean_transform(spark: SparkSession, folder: str) -> DataFrame:
     return transform(Warehouse.for_session(spark), _source_frames(spark, folder))
 
 
+def inactive_patient_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase patients not seen since 2023 from raw tables, data sets and quarantine; rows before and after."""
+    return erase_inactive(Warehouse.for_session(spark), _source_frames(spark, folder))
+
+
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Transform the folder's tables and publish staging and analytics; rows per table."""
     wh = Warehouse.for_session(spark)
