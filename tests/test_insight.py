@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from wardflow.plans import insight, staging
@@ -114,6 +115,9 @@ def test_record_linkage_matches_brute_force(spark, request, folder_name):
 
 
 def test_no_show_model_scores_and_auc(spark, sf01):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}  # the model must also work in a session that observed a query before
     scores = insight.no_show_model(spark, sf01).cache()
     assert scores.columns == ["appointment_id", "split", "no_show_probability"]
     assert scores.groupBy("appointment_id", "split").count().where("count > 1").count() == 0

@@ -12,7 +12,7 @@ one partition per two cores so the fitting passes run on every core.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import checkpoint_root
+from ..sources.scratch import Scratch
 from ..functions.columns import iso_weekday, staged_age
 
 CATEGORICAL = ["visit_type", "weekday", "month", "department", "gender", "insurance_type", "age_band"]
@@ -88,6 +89,11 @@ def no_show_scores(appointments: DataFrame, clean_patients: DataFrame, doctors:
     finally:
         vectors.unpersist()
 
+    # A model just fitted holds on to its session and cannot be sent to executors once that session has observed a
+    # query; one read back from storage does not.
+    path = Scratch(spark, "no-show").path("model")
+    model.write().save(path)
+    model = LogisticRegressionModel.load(path)
     scored = model.transform(features.transform(rows.where(F.col("split") != "train")))
     prob = vector_to_array("probability")[1]
     return (
