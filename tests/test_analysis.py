@@ -66,3 +66,17 @@ def test_no_visits_give_no_ranking(spark, sf001):
     none = analysis.HospitalModel(spark, sf001).raw.appointments.limit(0)
     assert referrals.doctor_referral_ranking(none).columns == ["doctor_id", "passed_in", "passed_out", "score"]
     assert referrals.doctor_referral_ranking(none).count() == 0
+
+
+def test_cube_does_not_repeat_stays_per_level(spark):
+    # Made-up stays: number 1 moved between departments, so it counts once in the total.
+    day = dt.date(2024, 1, 10)
+    fact = spark.createDataFrame([(1, 1, "A", day, 5), (1, 1, "B", day, 6), (2, 1, "A", day, None), (None, 2, None, None, 1)],
+                                 "admission_id long, patient_id long, department string, admission_date date, total_bill int")
+    fact = fact.withColumn("total_bill", fact.total_bill.cast("decimal(10,2)"))
+    patients = spark.createDataFrame([(1, "0-17", None)], "patient_id long, age_group string, insurance_type string")
+    cube = analysis.cube.billing_cube(fact, patients)
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.level, r.department): (r.stays, r.patients, int(r.total_billed)) for r in cube.collect() if r.level in ("total", "department")}
+    assert found == {("total", None): (2, 2, 12), ("department", "A"): (2, 1, 5), ("department", "B"): (1, 1, 6),
+                     ("department", None): (0, 1, 1)}
