@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from wardflow.operators import discovery
 from wardflow.operators.discovery import discovered_keys
 from wardflow.plans import quality
 from wardflow.schema import SOURCES
@@ -61,3 +63,23 @@ def test_planted_dependency_and_joint_key(spark):
     assert not any(f[2] in (("gone",), ("never",)) for f in found)
     assert found == searched("orders", table.columns, [tuple(r) for r in table.collect()])
     assert told(discovered_keys({"none": table.limit(0)})) == {("none", "key", (c,), None, 0) for c in table.columns}
+
+
+def test_large_tables_count_only_what_a_share_of_the_values_leaves_open(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "LARGE", 1)
+    rest, groups = set(), discovery._groups
+
+    def counted(rows, sets, decides, share):
+        rest.update(sets if share == "rest" else [])
+        return groups(rows, sets, decides, share)
+
+    monkeypatch.setattr(discovery, "_groups", counted)
+    draw = random.Random(1)
+    # Made-up readings: a third of the rows repeat a pair of ward and room, while shift and line make a key.
+    rows = [(draw.choice([None, *range(60)]), draw.randrange(60), i // 60, i % 60, i // 120) for i in range(3000)]
+    table = spark.createDataFrame(rows, "ward int, room int, shift int, line int, day int")
+    found = told(discovered_keys({"readings": table}))
+    assert found == searched("readings", table.columns, [tuple(r) for r in table.collect()])
+    assert ("readings", "key", ("shift", "line"), None, 0) in found
+    assert ("readings", "dependency", ("shift",), "day", 0) in found
+    assert ("c2", "c3") in rest and ("c0", "c1") not in rest
