@@ -41,7 +41,7 @@ def readmissions_30d(spark: SparkSession, folder: str) -> DataFrame:
 def bed_occupancy_daily(spark: SparkSession, folder: str, as_of: str = "2025-01-01") -> DataFrame:
     """Midnight census per day and department, including patients not yet discharged."""
     m = HospitalModel(spark, folder)
-    return care.bed_occupancy(m.raw.admissions, as_of, m.raw.patients)
+    return care.bed_occupancy(m.dealt("admissions", "patient_id"), as_of, m.raw.patients)
 
 
 def care_episodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``HospitalModel`` wires the operators together once, so every job reads
 the same definitions: raw tables -> staged tables -> fact -> views.
-Nothing here runs an action; each attribute is a logical plan that Catalyst
-optimises together with whatever the caller adds on top.
+No attribute runs an action; each is a logical plan that Catalyst optimises
+together with whatever the caller adds on top.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, marts
+from ..operators.tasks import deal_out
+from ..schema import SOURCES
 from ..sources.tables import SourceTables
 
 
@@ -20,6 +22,7 @@ class HospitalModel:
     def __init__(self, spark: SparkSession, folder: str, fmt: str | None = None):
         self.spark = spark
         self.raw = SourceTables(spark, folder, fmt)
+        self.rows = 0
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> "HospitalModel":
@@ -27,6 +30,7 @@ class HospitalModel:
         model = cls.__new__(cls)
         model.spark = spark
         model.raw = _FrameTables(tables)
+        model.rows = 0
         return model
 
     # staged tables
@@ -61,10 +65,29 @@ class HospitalModel:
     def all_billing(self) -> DataFrame:
         return cleaning.billing_in_cents(self.raw.billing)
 
+    def dealt(self, name: str, key: str) -> DataFrame:
+        """A raw table partitioned by ``key`` into tasks of bounded size. Counts its rows, which Parquet files state."""
+        table = self.raw.table(name)
+        return deal_out(table, key, table.count())
+
+    def in_bounded_tasks(self, *names: str) -> "HospitalModel":
+        """The same model with its joins cut into tasks whose size does not grow with the tables.
+
+        ``names`` are the large tables a job joins; the number of tasks follows the
+        one with the most rows. The joins partition by patient and by admission, as
+        that side of each join is dealt out beforehand.
+        """
+        rows = max(self.raw.table(name).count() for name in names)
+        tables = {spec.name: self.raw.table(spec.name) for spec in SOURCES}
+        model = self.from_frames(self.spark, **tables | {"patients": deal_out(tables["patients"], "patient_id", rows)})
+        model.rows = rows
+        return model
+
     # star schema
     @cached_property
     def fact_admissions_billing(self) -> DataFrame:
-        return marts.fact_admissions_billing(self.clean_admissions, self.clean_billing)
+        return marts.fact_admissions_billing(
+            self.clean_admissions, deal_out(self.clean_billing, "admission_id", self.rows))
 
     @cached_property
     def daily_admissions(self) -> DataFrame:
