@@ -7,7 +7,7 @@ import re
 import pytest
 
 from wardflow.operators import tasks
-from wardflow.plans import care
+from wardflow.plans import care, reporting
 
 ROWS = 1200
 
@@ -40,6 +40,7 @@ def folder(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("report", [
     care.bed_occupancy_daily,
+    reporting.doctor_workload,
 ])
 def test_tasks_follow_the_rows(spark, folder, monkeypatch, capsys, report):
     whole = report(spark, folder).collect()

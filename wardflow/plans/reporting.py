@@ -122,7 +122,7 @@ def department_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def doctor_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings, distinct patients, outcomes and no-show rate per doctor."""
-    return reports.doctor_workload(HospitalModel(spark, folder).clean_appointments)
+    return reports.doctor_workload(HospitalModel(spark, folder).in_bounded_tasks("appointments").clean_appointments)
 
 
 def patient_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
