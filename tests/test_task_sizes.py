@@ -41,6 +41,7 @@ def folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("report", [
     care.bed_occupancy_daily,
     reporting.doctor_workload,
+    reporting.admissions_by_department,
 ])
 def test_tasks_follow_the_rows(spark, folder, monkeypatch, capsys, report):
     whole = report(spark, folder).collect()

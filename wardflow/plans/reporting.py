@@ -67,7 +67,8 @@ def appointments_by_department(spark: SparkSession, folder: str) -> DataFrame:
 
 def admissions_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Admission rows and distinct admissions per department, largest first."""
-    return reports.admissions_by_department(HospitalModel(spark, folder).admissions_view)
+    m = HospitalModel(spark, folder).in_bounded_tasks("admissions", "billing")
+    return reports.admissions_by_department(m.admissions_view)
 
 
 def stay_distribution(spark: SparkSession, folder: str) -> DataFrame:
