@@ -42,6 +42,7 @@ def folder(spark, tmp_path_factory):
     care.bed_occupancy_daily,
     reporting.doctor_workload,
     reporting.admissions_by_department,
+    reporting.kpi_counts,
 ])
 def test_tasks_follow_the_rows(spark, folder, monkeypatch, capsys, report):
     whole = report(spark, folder).collect()

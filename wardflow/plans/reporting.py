@@ -31,7 +31,7 @@ def billing_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Headline counts: patients, appointments, admission rows and distinct admissions."""
-    m = HospitalModel(spark, folder)
+    m = HospitalModel(spark, folder).in_bounded_tasks("appointments", "admissions", "billing")
     return reports.kpi_counts(m.patient_overview, m.appointments_with_doctor, m.admissions_view)
 
 
