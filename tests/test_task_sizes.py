@@ -43,6 +43,7 @@ def folder(spark, tmp_path_factory):
     reporting.doctor_workload,
     reporting.admissions_by_department,
     reporting.kpi_counts,
+    reporting.admissions_view,
 ])
 def test_tasks_follow_the_rows(spark, folder, monkeypatch, capsys, report):
     whole = report(spark, folder).collect()

@@ -21,7 +21,7 @@ def appointments_with_doctor(spark: SparkSession, folder: str) -> DataFrame:
 
 def admissions_view(spark: SparkSession, folder: str) -> DataFrame:
     """Admission columns of the fact, once per bill, with admission month."""
-    return HospitalModel(spark, folder).admissions_view
+    return HospitalModel(spark, folder).in_bounded_tasks("admissions", "billing").admissions_view
 
 
 def billing_view(spark: SparkSession, folder: str) -> DataFrame:
