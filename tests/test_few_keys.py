@@ -40,3 +40,10 @@ def test_orphans_are_found_in_place(tables, capsys):
     assert {(r.child_table, r.fk_column, r.missing_id) for r in found.collect()} == {
         (t, "patient_id", -i) for t in ("appointments", "admissions", "billing") for i in range(1, ROWS, 5000)} | {
         ("appointments", "doctor_id", 1)}
+
+
+def test_rows_of_repeated_keys_are_found_in_place(tables, capsys):
+    spec = next(s for s in SOURCES if s.name == "billing")
+    found = quality.rows_with_keys(tables["billing"], quality.repeated_keys(tables["billing"], spec.key), spec.key)
+    assert "hashpartitioning" not in plan(found, capsys)
+    assert [r.bill_id for r in found.collect()] == [0, 0]
