@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from wardflow.operators import quality
+from wardflow.plans import stages
 from wardflow.schema import SOURCES
 
 ROWS = 20_000
@@ -47,3 +48,10 @@ def test_rows_of_repeated_keys_are_found_in_place(tables, capsys):
     found = quality.rows_with_keys(tables["billing"], quality.repeated_keys(tables["billing"], spec.key), spec.key)
     assert "hashpartitioning" not in plan(found, capsys)
     assert [r.bill_id for r in found.collect()] == [0, 0]
+
+
+@pytest.mark.parametrize("name", ["appointments", "admissions", "billing"])
+def test_tables_are_cleaned_in_place(tables, capsys, name):
+    found = stages.cleaned_children(tables)[name]
+    assert "hashpartitioning" not in plan(found, capsys)
+    assert found.count() == ROWS - ROWS // 5000
