@@ -55,3 +55,9 @@ def test_tables_are_cleaned_in_place(tables, capsys, name):
     found = stages.cleaned_children(tables)[name]
     assert "hashpartitioning" not in plan(found, capsys)
     assert found.count() == ROWS - ROWS // 5000
+
+
+def test_patients_are_counted_without_sorting_their_rows(tables, capsys):
+    found = stages._data_set_rows(tables)
+    assert "Window" not in plan(found, capsys)
+    assert {r.dataset: r.rows_before for r in found.collect()}["patients"] == ROWS - 1
