@@ -238,3 +238,9 @@ def test_merge_rewrites_only_touched_partitions(spark, wh):
     assert rows == [(1, "Completed", dt.date(2024, 9, 3)), (2, "Completed", dt.date(2024, 6, 2)),
                     (15, "Scheduled", dt.date(2024, 8, 1)), (25, "Completed", dt.date(2024, 7, 2))]
     assert sorted(os.listdir(untouched)) == before
+
+
+def test_tables_are_written_with_dense_compression(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.write(spark.range(10), "staging", "numbers")
+    assert all(f.endswith(".zstd.parquet") for f in wh.read("staging", "numbers").inputFiles())
