@@ -61,3 +61,10 @@ def test_a_version_writes_only_what_it_changes(spark, tmp_path):
     assert table.read().count() == 90 and table.read().agg(F.sum("v")).first()[0] == 10
     folder = tmp_path / "t" / folders[0]
     assert sorted(f for f in os.listdir(folder) if f.startswith("part=")) == [f"part={n}" for n in (0, 1, 2, 3, 6, 7, 8, 9)]
+
+
+def test_versions_are_written_with_dense_compression(spark, tmp_path):
+    numbers = spark.range(10)
+    table = VersionedTable(spark, f"{tmp_path}/numbers", numbers.schema, F.lit(0))
+    table.commit(0, numbers)
+    assert all(f.endswith(".zstd.parquet") for f in table.read().inputFiles())

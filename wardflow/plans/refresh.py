@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, marts
+from ..operators import cleaning, marts, quality
 from ..schema import SOURCES, SPECS, TableSpec
 from ..sources.scratch import Scratch
 from ..sources.tables import delivery_schema
@@ -114,12 +114,12 @@ class HospitalState:
         never = F.lit(None).cast("timestamp_ntz").alias("delivered_at")
         self._all([lambda s=s: self.raw[s.name].commit(version, sources[s.name].select(*s.columns, never)) for s in SOURCES])
         raw = {s.name: self.raw[s.name].read().select(*s.columns) for s in SOURCES}
-        m = HospitalModel.from_frames(self.spark, **raw)
-        self._all([lambda n=n, rows=rows: self.processed[n].commit(version, rows) for n, rows in (
-            ("patients", m.clean_patients), ("doctors", m.doctors), ("appointments", m.clean_appointments),
-            ("admissions", m.clean_admissions), ("billing", m.clean_billing))] + [
-            lambda c=c: self.waiting[c].commit(version, raw[c].join(
-                cleaning.known_patient_ids(raw["patients"]), "patient_id", "left_anti").select(*SPECS[c].columns))
+        unknown = quality.stored_unknown_ids(raw)["patient_id"]
+        staged = {"patients": raw["patients"], "doctors": raw["doctors"]} | {
+            c: cleaning.without_unknown_patients(raw[c], unknown) for c in CHILDREN}
+        self._all([lambda n=n, rows=rows: self.processed[n].commit(version, self._clean(n, rows)) for n, rows in staged.items()] + [
+            lambda c=c: self.waiting[c].commit(version, quality.orphans(raw[c], "patient_id", unknown).unionByName(
+                raw[c].where(F.col("patient_id").isNull())))
             for c in CHILDREN])
         admissions = self.processed["admissions"].read()
         self._all([

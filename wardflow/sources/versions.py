@@ -79,7 +79,7 @@ class VersionedTable:
         kept = {} if parts is None else {p: f for p, f in self._parts(None).items() if p not in parts}
         folder = f"version={version}-{uuid.uuid4().hex[:8]}"
         (rows.select(*self.schema.fieldNames(), self.part.alias("part")).hint("rebalance", F.col("part"))
-         .write.partitionBy("part").parquet(f"{self.path}/{folder}"))
+         .write.option("compression", "zstd").partitionBy("part").parquet(f"{self.path}/{folder}"))
         self._written.add(folder)
         pattern, fs = self._fs(f"{self.path}/{folder}/part=*")
         written = {int(f.getPath().getName().removeprefix("part=")): folder for f in fs.globStatus(pattern) or []}
